@@ -257,7 +257,7 @@ FROM (""" + CORPUS_SCAN_SQL + r""")
 TOKENIZE_PREFIX_SQL = r"""
 SELECT path,
        list_transform(list_filter(regexp_split_to_array(text, '[ \r\n]'), lambda w: w <> ''),
-                      lambda w: lower(substr(w, 1, 5))) AS words
+                      lambda w: lower(replace(substr(w, 1, 5), 'İ', 'i' || chr(775)))) AS words
 FROM (""" + CORPUS_SCAN_SQL + r""")
 """
 

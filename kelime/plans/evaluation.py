@@ -80,7 +80,7 @@ m AS (SELECT support, total,
              CASE WHEN coalesce(predicted, 0) > 0 THEN tp / predicted ELSE 0.0 END AS precision,
              tp / support AS recall,
              CASE WHEN total - support > 0 THEN (coalesce(predicted, 0) - tp) / (total - support) ELSE 0.0 END AS fpr
-      FROM lab, tot LEFT JOIN pr USING (label))
+      FROM lab CROSS JOIN tot LEFT JOIN pr USING (label))
 SELECT (SELECT total FROM tot)::BIGINT AS n, (SELECT correct / total FROM tot) AS accuracy,
        sum(support / total * precision) AS w_precision, sum(support / total * recall) AS w_recall,
        sum(support / total * CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall)

@@ -83,9 +83,14 @@ def _forest_pipeline(seed: int = SEED) -> Pipeline:
         RandomForestClassifier(numTrees=20, maxDepth=5, impurity="gini", seed=seed)])
 
 
-def _with_category_names(model: PipelineModel) -> PipelineModel:
+def _scoring_model(model: PipelineModel) -> PipelineModel:
+    """The fitted pipeline without its label indexer, naming the predicted category.
+
+    The indexer is only needed to build training labels; scoring new text must
+    not require (or filter on) a category column.
+    """
     labels = model.stages[0].labels
-    return PipelineModel(stages=model.stages + [
+    return PipelineModel(stages=model.stages[1:] + [
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)])
 
 
@@ -108,9 +113,9 @@ def default_model_path(spark: SparkSession, tables_dir: str) -> str:
 def train_forest_model(spark, tables_dir, path: str | None = None):
     """Train the forest on all valid top-folder articles and save it, overwriting."""
     docs = A.valid_top_articles(_files(spark, tables_dir))
-    model = _with_category_names(_forest_pipeline().fit(docs.drop("label")))
-    model.write().overwrite().save(path or default_model_path(spark, tables_dir))
-    labels = model.stages[0].labels
+    fitted = _forest_pipeline().fit(docs.drop("label"))
+    _scoring_model(fitted).write().overwrite().save(path or default_model_path(spark, tables_dir))
+    labels = fitted.stages[0].labels
     index = spark.createDataFrame([(float(i), c) for i, c in enumerate(labels)], "label double, category string")
     counts = docs.groupBy("category").agg(F.count(F.lit(1)).alias("n_train"))
     return index.join(counts, "category").select("label", "category", "n_train")

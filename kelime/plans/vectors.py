@@ -259,9 +259,9 @@ ANALOGY_COVERAGE_SQL = r"""
 WITH q AS (SELECT list_filter(string_split(trim(replace(line, chr(13), '')), ' '), lambda x: x <> '') AS w
            FROM analogy_questions WHERE NOT starts_with(line, ': ')),
 q4 AS (SELECT w FROM q WHERE len(w) = 4),
-lex AS (SELECT DISTINCT lower(word) AS lw FROM word_vectors)
-SELECT count(*) FILTER (WHERE (SELECT count(*) FROM lex WHERE lw IN (lower(w[1]), lower(w[2]), lower(w[3]), lower(w[4])))
-                              = len(list_distinct([lower(w[1]), lower(w[2]), lower(w[3]), lower(w[4])])))::BIGINT AS seen,
+lex AS (SELECT DISTINCT lower(replace(word, 'İ', 'i' || chr(775))) AS lw FROM word_vectors)
+SELECT count(*) FILTER (WHERE (SELECT count(*) FROM lex WHERE lw IN (lower(replace(w[1], 'İ', 'i' || chr(775))), lower(replace(w[2], 'İ', 'i' || chr(775))), lower(replace(w[3], 'İ', 'i' || chr(775))), lower(replace(w[4], 'İ', 'i' || chr(775)))))
+                              = len(list_distinct([lower(replace(w[1], 'İ', 'i' || chr(775))), lower(replace(w[2], 'İ', 'i' || chr(775))), lower(replace(w[3], 'İ', 'i' || chr(775))), lower(replace(w[4], 'İ', 'i' || chr(775)))])))::BIGINT AS seen,
        count(*)::BIGINT AS total,
        100.0 * seen / total AS pct
 FROM q4

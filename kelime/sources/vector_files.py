@@ -154,7 +154,7 @@ class _BinaryReader(DataSourceReader):
         with open(partition.path, "rb") as fh:
             data = fh.read()
         for pos, (word, vec) in enumerate(_parse_shard(data, partition.dim, partition.has_header)):
-            yield (partition.index, pos, word, [float(x) for x in vec])
+            yield (partition.value, pos, word, [float(x) for x in vec])
 
 
 class BinaryVectorSource(DataSource):
