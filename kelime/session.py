@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,7 +60,11 @@ def freeze(df: DataFrame) -> DataFrame:
     whole history after an executor loss would be too expensive.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a cached copy, writing the checkpoint would compute df twice.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    frozen = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return frozen
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
