@@ -81,8 +81,12 @@ def questions_scan(spark, tables_dir):
 
 
 def _folded_questions(spark, tables_dir, limit):
-    vectors = VX.truncate_vectors(_vectors(spark, tables_dir), limit)
-    qs = questions_scan(spark, tables_dir)
+    return _fold_questions(table(spark, tables_dir, "analogy_questions"), _vectors(spark, tables_dir), limit)
+
+
+def _fold_questions(question_lines, vectors, limit):
+    vectors = VX.truncate_vectors(vectors, limit)
+    qs = Q.questions_scan(question_lines)
     lex = VX.lexicon(vectors, fold=True)
     cols = ["a", "b", "c", "expected"]
     for c in cols:
@@ -103,7 +107,13 @@ def analogy_coverage(spark, tables_dir, limit: int = 0):
 
 def analogy_accuracy_report(spark, tables_dir, limit: int = 30000, semantic_sections: int = 5):
     """Top-1 analogy accuracy per section with running total, semantic and syntactic accuracy."""
-    qs, vectors = _folded_questions(spark, tables_dir, limit)
+    return analogy_report(table(spark, tables_dir, "analogy_questions"), _vectors(spark, tables_dir),
+                          limit, semantic_sections)
+
+
+def analogy_report(question_lines, vectors, limit: int = 30000, semantic_sections: int = 5):
+    """Score any ``(word_id, word, vector)`` table on an analogy question file."""
+    qs, vectors = _fold_questions(question_lines, vectors, limit)
     seen = qs.filter(F.col("a_id").isNotNull() & F.col("b_id").isNotNull() & F.col("c_id").isNotNull()
                      & F.col("expected_id").isNotNull())
     uv = VX.normalize_vectors(vectors)
@@ -123,7 +133,7 @@ def analogy_accuracy_report(spark, tables_dir, limit: int = 30000, semantic_sect
         "section_no", (F.coalesce(F.lower("_pred") == F.lower("expected"), F.lit(False))).alias("_ok"))
     per_section = scored.groupBy("section_no").agg(
         F.count_if("_ok").cast("long").alias("correct"), F.count(F.lit(1)).cast("long").alias("seen"))
-    secs = Q.sections(table(spark, tables_dir, "analogy_questions"))
+    secs = Q.sections(question_lines)
     rows = secs.join(per_section, "section_no", "left").select(
         "section_no", "section", F.coalesce("correct", F.lit(0)).alias("correct"),
         F.coalesce("seen", F.lit(0)).alias("seen"))
