@@ -12,7 +12,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelime.operators.ranking import global_index
+from kelime.operators.ranking import global_index, top_k_per_group
+from kelime.session import freeze
 
 # Largest vocabulary fitted by default, the same cap as pyspark.ml's CountVectorizer.
 DEFAULT_VOCAB_CAP = 1 << 18
@@ -116,3 +117,29 @@ def corpus_stats(sentences: DataFrame, min_count: int = 5, words_col: str = "wor
         .alias("kept_tokens"),
         F.count_if(F.col("_c") >= min_count).cast("long").alias("vocab_size"),
         F.count("_pair").cast("long").alias("bigram_types"))
+
+
+def keyword_lift(tokens: DataFrame, group: str, min_count: int = 5, k: int = 20,
+                 words_col: str = "words") -> DataFrame:
+    """``(group, rank, word, count, lift)``: the words most over-represented in each group.
+
+    ``lift = ((n_gw + 1) / (N_g + V)) / ((n_w + 1) / (N + V))`` with add-one
+    smoothing, where ``n_gw`` counts the word in the group, ``N_g`` all the
+    group's tokens, ``n_w`` the word overall, ``N`` all tokens and ``V`` the
+    distinct words.  Words seen fewer than ``min_count`` times in the group
+    are skipped; ties go to the smaller word.  All counts are partial
+    aggregates, and the per-group top k is limited on both sides of the shuffle.
+    """
+    per = (tokens.select(group, F.explode(words_col).alias("word"))
+           .groupBy(group, "word").agg(F.count(F.lit(1)).alias("count")))
+    per = freeze(per)
+    words = per.groupBy("word").agg(F.sum("count").alias("n_w"))
+    sizes = per.groupBy(group).agg(F.sum("count").alias("n_g"))
+    total = per.agg(F.sum("count")).scalar()
+    distinct = words.agg(F.count(F.lit(1))).scalar()
+    lift = (((F.col("count") + 1) / (F.col("n_g") + distinct))
+            / ((F.col("n_w") + 1) / (F.lit(total) + distinct)))
+    scored = (per.filter(F.col("count") >= min_count).join(words, "word").join(sizes, group)
+              .select(group, "word", "count", lift.cast("double").alias("lift")))
+    return top_k_per_group(scored, [group], [F.desc("lift"), F.asc("word")], k).select(
+        group, F.col("rank").cast("int").alias("rank"), "word", "count", "lift")

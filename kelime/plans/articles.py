@@ -144,6 +144,18 @@ def word_cloud_terms(spark, tables_dir, n: int = 50):
                     F.ceil(F.lit(10.0) * F.col("count") / F.col("_max")).cast("int").alias("size")))
 
 
+def category_keywords(spark, tables_dir, k: int = 20, min_count: int = 5):
+    """The 20 words most over-represented in each category's articles, by smoothed lift.
+
+    A compact description of what each category is about, for reports next
+    to the word cloud: lowercased whitespace tokens of the valid top-folder
+    articles, words seen at least five times in the category.
+    """
+    docs = A.valid_top_articles(_files(spark, tables_dir))
+    toks = docs.select("category", T.tokens_regex("text").alias("words"))
+    return V.keyword_lift(toks, "category", min_count, k)
+
+
 def article_size_quantiles(spark, tables_dir, accuracy: int = 10000):
     """Approximate median, 90th and 99th percentile of file size per folder.
 
@@ -288,3 +300,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY count DESC, wo
              max(count) OVER (PARTITION BY category) AS mx FROM c)
 SELECT category, id::INTEGER AS id, word, count, ceil(10.0 * count / mx)::INTEGER AS size FROM r WHERE id <= 50
 """
+
+CATEGORY_KEYWORDS_SQL = r"""
+WITH d AS (SELECT category, text FROM (""" + LABEL_FROM_FILENAME_SQL + r""") WHERE label < 5),
+o AS (SELECT category, unnest(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[^ \t\n\r\f]+')) AS word
+      FROM d),
+c AS (SELECT category, word, count(*)::BIGINT AS count FROM o GROUP BY ALL),
+w AS (SELECT word, sum(count) AS n_w FROM c GROUP BY word),
+g AS (SELECT category, sum(count) AS n_g FROM c GROUP BY category),
+t AS (SELECT sum(count) AS n, (SELECT count(*) FROM w) AS v FROM c),
+s AS (SELECT c.category, c.word, c.count,
+             ((c.count + 1) / (g.n_g + t.v)) / ((w.n_w + 1) / (t.n + t.v)) AS lift
+      FROM c JOIN w USING (word) JOIN g USING (category) CROSS JOIN t WHERE c.count >= 5),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY lift DESC, word) AS rank FROM s)
+SELECT category, rank::INTEGER AS rank, word, count, lift FROM r WHERE rank <= 20
+"""
