@@ -68,7 +68,7 @@ def train_eval_svm(spark, tables_dir, max_iter: int = 100):
     train, test = _split(spark, tables_dir)
     pipe = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="features", numFeatures=5000),
-        OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=0.0))])
+        OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=0.0), parallelism=5)])
     model = pipe.fit(_hashed_features(train))
     out = model.transform(_hashed_features(test))
     return out.select("doc_key", "label", "prediction", vector_to_array("rawPrediction").alias("margins"))
