@@ -276,3 +276,58 @@ SELECT count(*) FILTER (WHERE (SELECT count(*) FROM lex WHERE lw IN (lower(repla
        100.0 * seen / total AS pct
 FROM q4
 """
+
+NEAREST_WORDS_LOOKUP_SQL = r"""
+WITH u AS (SELECT word_id, word,
+                  CASE WHEN sqrt(list_sum(list_transform(vector, lambda x: x::DOUBLE * x::DOUBLE))) > 0
+                       THEN list_transform(vector, lambda x: x::DOUBLE / sqrt(list_sum(list_transform(vector, lambda y: y::DOUBLE * y::DOUBLE))))
+                       ELSE list_transform(vector, lambda x: x::DOUBLE) END AS v
+           FROM word_vectors),
+lex AS (SELECT word, min(word_id) AS word_id FROM word_vectors GROUP BY word),
+qw AS (SELECT request_id, unnest(ws) AS word, generate_subscripts(ws, 1) AS pos
+       FROM (SELECT request_id, list_filter(string_split(query, ' '), lambda x: x <> '') AS ws
+             FROM lookups WHERE tool = 'distance')),
+qr AS (SELECT qw.request_id, qw.pos, lex.word_id, u.v FROM qw LEFT JOIN lex USING (word) LEFT JOIN u USING (word_id)),
+qs AS (SELECT request_id, list(word_id ORDER BY pos) AS ids,
+              list_reduce(list(v ORDER BY pos), lambda a, b: list_transform(list_zip(a, b), lambda z: z[1] + z[2])) AS s
+       FROM qr GROUP BY request_id HAVING count(word_id) = count(*)),
+qn AS (SELECT request_id, ids,
+              CASE WHEN sqrt(list_sum(list_transform(s, lambda x: x * x))) > 0
+                   THEN list_transform(s, lambda x: x / sqrt(list_sum(list_transform(s, lambda y: y * y))))
+                   ELSE s END AS q
+       FROM qs),
+sc AS (SELECT qn.request_id, u.word, u.word_id, list_dot_product(qn.q, u.v) AS score
+       FROM qn CROSS JOIN u WHERE NOT list_contains(qn.ids, u.word_id) AND len(u.v) = len(qn.q)),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, word_id) AS rank
+      FROM sc WHERE score > -1)
+SELECT request_id, rank::INTEGER AS rank, word, word_id, score FROM r WHERE rank <= 40
+"""
+
+ANALOGY_LOOKUP_SQL = r"""
+WITH u AS (SELECT word_id, word,
+                  CASE WHEN sqrt(list_sum(list_transform(vector, lambda x: x::DOUBLE * x::DOUBLE))) > 0
+                       THEN list_transform(vector, lambda x: x::DOUBLE / sqrt(list_sum(list_transform(vector, lambda y: y::DOUBLE * y::DOUBLE))))
+                       ELSE list_transform(vector, lambda x: x::DOUBLE) END AS v
+           FROM word_vectors),
+lex AS (SELECT word, min(word_id) AS word_id FROM word_vectors GROUP BY word),
+qw AS (SELECT request_id, unnest(ws) AS word, generate_subscripts(ws, 1) AS pos
+       FROM (SELECT request_id, list_filter(string_split(query, ' '), lambda x: x <> '') AS ws
+             FROM lookups WHERE tool = 'analogy')),
+qr AS (SELECT qw.request_id, qw.pos, lex.word_id, u.v FROM qw LEFT JOIN lex USING (word) LEFT JOIN u USING (word_id)),
+qs AS (SELECT request_id, list(word_id ORDER BY pos) AS ids, list(v ORDER BY pos) AS vs
+       FROM qr GROUP BY request_id HAVING count(word_id) = count(*) AND count(*) = 3),
+qt AS (SELECT request_id, ids,
+              list_transform(list_zip(list_transform(list_zip(vs[2], vs[1]), lambda z: z[1] - z[2]), vs[3]),
+                             lambda z: z[1] + z[2]) AS t
+       FROM qs),
+qn AS (SELECT request_id, ids,
+              CASE WHEN sqrt(list_sum(list_transform(t, lambda x: x * x))) > 0
+                   THEN list_transform(t, lambda x: x / sqrt(list_sum(list_transform(t, lambda y: y * y))))
+                   ELSE t END AS q
+       FROM qt),
+sc AS (SELECT qn.request_id, u.word, u.word_id, list_dot_product(qn.q, u.v) AS score
+       FROM qn CROSS JOIN u WHERE NOT list_contains(qn.ids, u.word_id) AND len(u.v) = len(qn.q)),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, word_id) AS rank
+      FROM sc WHERE score > 0)
+SELECT request_id, rank::INTEGER AS rank, word, word_id, score FROM r WHERE rank <= 40
+"""
