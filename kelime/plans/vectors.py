@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kelime.functions import text as T
 from kelime.operators import vectors as VX
+from kelime.plans import articles as PA
 from kelime.operators.ranking import global_index, top_k_per_group
 from kelime.operators.similarity import similar_pairs, top_k_similar, unit
 from kelime.session import output_path
@@ -331,3 +332,46 @@ r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC,
       FROM sc WHERE score > 0)
 SELECT request_id, rank::INTEGER AS rank, word, word_id, score FROM r WHERE rank <= 40
 """
+
+_POOLED_SQL = r"""
+d AS (SELECT path, words FROM (""" + PA.TOKENIZE_PREFIX_SQL + r""")),
+dim AS (SELECT max(len(vector)) AS n FROM word_vectors),
+wv AS (SELECT word, list_transform(arg_max(vector, word_id), lambda x: x::DOUBLE) AS vec FROM word_vectors GROUP BY word),
+k AS (SELECT t.path, wv.vec FROM (SELECT path, unnest(words) AS w FROM d) t JOIN wv ON wv.word = t.w),
+s AS (SELECT path, count(*) AS n_known,
+             list_reduce(list(vec), lambda a, b: list_transform(list_zip(a, b), lambda z: z[1] + z[2])) AS sm,
+             list_reduce(list(vec), lambda a, b: list_transform(list_zip(a, b), lambda z: least(z[1], z[2]))) AS mn,
+             list_reduce(list(vec), lambda a, b: list_transform(list_zip(a, b), lambda z: greatest(z[1], z[2]))) AS mx
+      FROM k GROUP BY path)
+"""
+
+DOC_VECTOR_AVG_SQL = "WITH " + _POOLED_SQL + r"""
+SELECT d.path, len(d.words)::INTEGER AS n_tokens, coalesce(s.n_known, 0)::INTEGER AS n_known,
+       CASE WHEN len(d.words) = 0 THEN NULL
+            WHEN s.sm IS NULL THEN list_transform(range((SELECT n FROM dim)), lambda i: 0.0)
+            ELSE list_transform(s.sm, lambda x: x / len(d.words)) END AS vector
+FROM d LEFT JOIN s USING (path)
+"""
+
+DOC_VECTOR_MIN_SQL = "WITH " + _POOLED_SQL + r"""
+SELECT d.path, CASE WHEN s.mn IS NULL THEN list_transform(range((SELECT n FROM dim)), lambda i: 1.0)
+                    ELSE list_transform(s.mn, lambda x: least(x, 1.0)) END AS vector
+FROM d LEFT JOIN s USING (path)
+"""
+
+DOC_VECTOR_MAX_SQL = "WITH " + _POOLED_SQL + r"""
+SELECT d.path, CASE WHEN s.mx IS NULL THEN list_transform(range((SELECT n FROM dim)), lambda i: 0.0)
+                    ELSE list_transform(s.mx, lambda x: greatest(x, 0.0)) END AS vector
+FROM d LEFT JOIN s USING (path)
+"""
+
+SIMILAR_ARTICLES_SQL = r"""
+WITH a AS (""" + DOC_VECTOR_AVG_SQL + r"""),
+n AS (SELECT path, vector, sqrt(list_sum(list_transform(vector, lambda y: y * y))) AS norm FROM a
+      WHERE vector IS NOT NULL),
+u AS (SELECT path, list_transform(vector, lambda x: x / norm) AS v FROM n WHERE norm > 0),
+sc AS (SELECT x.path, y.path AS other_path, list_dot_product(x.v, y.v) AS score
+       FROM u x JOIN u y ON x.path <> y.path),
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, other_path) AS rank FROM sc)
+SELECT path, rank::INTEGER AS rank, other_path, score FROM r WHERE rank <= 10
+"""
