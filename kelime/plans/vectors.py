@@ -375,3 +375,30 @@ sc AS (SELECT x.path, y.path AS other_path, list_dot_product(x.v, y.v) AS score
 r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, other_path) AS rank FROM sc)
 SELECT path, rank::INTEGER AS rank, other_path, score FROM r WHERE rank <= 10
 """
+
+QUESTIONS_SCAN_SQL = r"""
+WITH l AS (SELECT line_no, line, starts_with(line, ': ') AS hdr FROM analogy_questions),
+h AS (SELECT line_no, trim(replace(substr(line, 3), chr(13), '')) AS section,
+             row_number() OVER (ORDER BY line_no) AS section_no
+      FROM l WHERE hdr),
+q AS (SELECT line_no, list_filter(string_split_regex(trim(replace(line, chr(13), '')), ' +'), lambda x: x <> '') AS w
+      FROM l WHERE NOT hdr)
+SELECT q.line_no::BIGINT AS question_id, h.section_no::INTEGER AS section_no, h.section,
+       q.w[1] AS a, q.w[2] AS b, q.w[3] AS c, q.w[4] AS expected
+FROM q ASOF JOIN h ON q.line_no >= h.line_no
+WHERE len(q.w) = 4
+"""
+
+SIMILAR_WORD_PAIRS_SQL = r"""
+WITH v AS (SELECT word_id, word, list_transform(vector, lambda x: x::DOUBLE) AS v,
+                  sqrt(list_sum(list_transform(vector, lambda x: x::DOUBLE * x::DOUBLE))) AS n
+           FROM word_vectors)
+SELECT x.word_id AS left_id, y.word_id AS right_id, x.word AS left_word, y.word AS right_word,
+       list_dot_product(x.v, y.v) / (x.n * y.n) AS score
+FROM v x JOIN v y ON x.word_id < y.word_id AND len(x.v) = len(y.v)
+WHERE x.n > 0 AND y.n > 0 AND list_dot_product(x.v, y.v) / (x.n * y.n) >= 0.8
+"""
+
+VECTORS_BINARY_ROUNDTRIP_SQL = r"""
+SELECT (row_number() OVER (ORDER BY word_id) - 1)::BIGINT AS word_id, word, vector FROM word_vectors
+"""
