@@ -246,3 +246,18 @@ SELECT line_id, (s.i - 1)::INTEGER AS sentence_no,
 FROM corpus_lines, range(1, len(string_split(text, chr(10))) + 1) s(i)
 """
 
+
+ENCODE_SENTENCES_SQL = r"""
+WITH v AS (""" + VOCAB_BUILD_SQL + r"""),
+t AS (SELECT line_id, unnest(w) AS word, generate_subscripts(w, 1) AS pos
+      FROM (SELECT line_id, regexp_extract_all(replace(text, chr(13), ''), '[^ \t]+') AS w FROM corpus_lines)),
+k AS (SELECT t.line_id, t.pos, v.word_id FROM t JOIN v USING (word)),
+n AS (SELECT line_id, word_id, row_number() OVER (PARTITION BY line_id ORDER BY pos) - 1 AS i FROM k)
+SELECT line_id, (i // 1000)::INTEGER AS chunk, list(word_id ORDER BY i) AS ids FROM n GROUP BY line_id, i // 1000
+"""
+
+LINE_CORPUS_ROUNDTRIP_SQL = r"""
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY line_no)::BIGINT AS line_no,
+       translate(text, chr(13) || chr(10), '  ') AS text
+FROM corpus_lines
+"""

@@ -402,3 +402,10 @@ WHERE x.n > 0 AND y.n > 0 AND list_dot_product(x.v, y.v) / (x.n * y.n) >= 0.8
 VECTORS_BINARY_ROUNDTRIP_SQL = r"""
 SELECT (row_number() OVER (ORDER BY word_id) - 1)::BIGINT AS word_id, word, vector FROM word_vectors
 """
+
+VECTORS_TEXT_ROUNDTRIP_SQL = r"""
+WITH r AS (SELECT word, (row_number() OVER (ORDER BY word_id) - 1)::BIGINT AS word_id, vector FROM word_vectors)
+SELECT word, max(word_id) AS word_id,
+       arg_max(list_transform(vector, lambda x: round(x::DOUBLE, 6)::FLOAT), word_id) AS vector
+FROM r GROUP BY word
+"""
