@@ -409,3 +409,31 @@ SELECT word, max(word_id) AS word_id,
        arg_max(list_transform(vector, lambda x: round(x::DOUBLE, 6)::FLOAT), word_id) AS vector
 FROM r GROUP BY word
 """
+
+KNN_CLASSIFY_ARTICLES_SQL = r"""
+WITH f AS (SELECT path, arg_max(content, (landed_at, file_id)) AS content FROM article_files
+           WHERE regexp_full_match(path, 'news/[^/]+/(train|test)/[a-z]+[0-9]+\.txt') GROUP BY path),
+a AS (SELECT regexp_extract(path, '[^/]+$') AS doc_key, regexp_extract(path, 'news/[^/]+/(train|test)/', 1) AS split,
+             CASE regexp_extract(path, '([a-z]+)[0-9]+\.txt$', 1) WHEN 'ekonomi' THEN 0.0 WHEN 'magazin' THEN 1.0
+                  WHEN 'saglik' THEN 2.0 WHEN 'siyasi' THEN 3.0 WHEN 'spor' THEN 4.0 ELSE 5.0 END::DOUBLE AS label,
+             list_transform(list_filter(regexp_split_to_array(content, '[ \r\n]'), lambda w: w <> ''),
+                            lambda w: lower(replace(substr(w, 1, 5), 'İ', 'i' || chr(775)))) AS words
+      FROM f),
+d AS (SELECT * FROM a WHERE label < 5),
+wv AS (SELECT word, list_transform(arg_max(vector, word_id), lambda x: x::DOUBLE) AS vec FROM word_vectors GROUP BY word),
+k AS (SELECT t.split, t.doc_key, wv.vec FROM (SELECT split, doc_key, unnest(words) AS w FROM d) t JOIN wv ON wv.word = t.w),
+s AS (SELECT split, doc_key,
+             list_reduce(list(vec), lambda a, b: list_transform(list_zip(a, b), lambda z: z[1] + z[2])) AS sm
+      FROM k GROUP BY split, doc_key),
+v AS (SELECT d.split, d.doc_key, d.label, list_transform(s.sm, lambda x: x / len(d.words)) AS vec
+      FROM d JOIN s USING (split, doc_key)),
+n AS (SELECT *, sqrt(list_sum(list_transform(vec, lambda y: y * y))) AS norm FROM v),
+u AS (SELECT split, doc_key, label, list_transform(vec, lambda x: x / norm) AS uv FROM n WHERE norm > 0),
+sc AS (SELECT q.doc_key, c.doc_key AS other, c.label AS vote, list_dot_product(q.uv, c.uv) AS score
+       FROM u q JOIN u c ON q.split = 'test' AND c.split = 'train'),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_key ORDER BY score DESC, other) AS rk FROM sc)
+        WHERE rk <= 5),
+votes AS (SELECT doc_key, vote, count(*) AS n FROM top GROUP BY doc_key, vote),
+win AS (SELECT doc_key, arg_max(vote, (n, -vote)) AS prediction FROM votes GROUP BY doc_key)
+SELECT d.doc_key, d.label, win.prediction FROM d LEFT JOIN win USING (doc_key) WHERE d.split = 'test'
+"""
