@@ -315,3 +315,17 @@ s AS (SELECT c.category, c.word, c.count,
 r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY lift DESC, word) AS rank FROM s)
 SELECT category, rank::INTEGER AS rank, word, count, lift FROM r WHERE rank <= 20
 """
+
+TOKENIZE_SIMPLE_SQL = r"""
+SELECT path, CASE WHEN t = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(t, '[ \t\n\r\f]') END AS words
+FROM (SELECT path, regexp_replace(lower(replace(text, 'İ', 'i' || chr(775))), '[ \t\n\r\f]+$', '') AS t
+      FROM (""" + CORPUS_SCAN_SQL + r"""))
+"""
+
+TOKENIZE_SPACE_SQL = r"""
+SELECT path,
+       list_filter(list_transform(regexp_split_to_array(text, '[ \n]'),
+                                  lambda w: regexp_replace(w, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+                   lambda w: w <> '') AS words
+FROM (""" + CORPUS_SCAN_SQL + r""")
+"""

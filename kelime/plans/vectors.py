@@ -437,3 +437,7 @@ votes AS (SELECT doc_key, vote, count(*) AS n FROM top GROUP BY doc_key, vote),
 win AS (SELECT doc_key, arg_max(vote, (n, -vote)) AS prediction FROM votes GROUP BY doc_key)
 SELECT d.doc_key, d.label, win.prediction FROM d LEFT JOIN win USING (doc_key) WHERE d.split = 'test'
 """
+
+APPROX_NEAREST_WORDS_SQL = r"""
+SELECT request_id, rank, word_id, word, score FROM (""" + NEAREST_WORDS_LOOKUP_SQL + r""") WHERE rank <= 10
+"""
