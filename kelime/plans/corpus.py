@@ -261,3 +261,21 @@ SELECT source, row_number() OVER (PARTITION BY source ORDER BY line_no)::BIGINT
        translate(text, chr(13) || chr(10), '  ') AS text
 FROM corpus_lines
 """
+
+NORMALIZE_CORPUS_SQL = r"""
+WITH s0 AS (SELECT line_id, lower(replace(text, 'İ', 'i' || chr(775))) AS t FROM corpus_lines),
+s1 AS (SELECT line_id, replace(replace(translate(t, '’′', ''''''), '''''', ' '), '''', ' '' ') AS t FROM s0),
+s2 AS (SELECT line_id, replace(replace(translate(t, '“”', '""'), '"', ' " '), '.', ' . ') AS t FROM s1),
+s3 AS (SELECT line_id, regexp_replace(replace(replace(t, '<br />', ' '), ', ', ' , '), '([()!?])', ' \1 ', 'g') AS t
+       FROM s2),
+s4 AS (SELECT line_id, translate(replace(translate(t, ';:', '  '), '-', ' - '), '=*|«', '    ') AS t FROM s3)
+SELECT line_id, translate(t, '0123456789', '          ') AS text FROM s4
+"""
+
+DROP_SHORT_LINES_SQL = r"""
+WITH n AS (""" + NORMALIZE_CORPUS_SQL + r"""),
+p AS (SELECT line_id, string_split(text, chr(10)) AS parts FROM n)
+SELECT line_id, (i - 1)::INTEGER AS part_no, parts[i] AS text
+FROM p, range(1, len(parts) + 1) r(i)
+WHERE len(regexp_extract_all(parts[i], '[^ \t]+')) >= 2
+"""
