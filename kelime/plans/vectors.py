@@ -441,3 +441,59 @@ SELECT d.doc_key, d.label, win.prediction FROM d LEFT JOIN win USING (doc_key) W
 APPROX_NEAREST_WORDS_SQL = r"""
 SELECT request_id, rank, word_id, word, score FROM (""" + NEAREST_WORDS_LOOKUP_SQL + r""") WHERE rank <= 10
 """
+
+ANALOGY_ACCURACY_REPORT_SQL = r"""
+WITH qs AS (""" + QUESTIONS_SCAN_SQL + r"""),
+v AS (SELECT * FROM word_vectors WHERE word_id < 30000),
+f AS (SELECT lower(replace(word, 'İ', 'i' || chr(775))) AS k, min(word_id) AS word_id FROM v GROUP BY 1),
+u AS (SELECT word_id, word,
+             CASE WHEN sqrt(list_sum(list_transform(vector, lambda x: x::DOUBLE * x::DOUBLE))) > 0
+                  THEN list_transform(vector, lambda x: x::DOUBLE / sqrt(list_sum(list_transform(vector, lambda y: y::DOUBLE * y::DOUBLE))))
+                  ELSE list_transform(vector, lambda x: x::DOUBLE) END AS uv
+      FROM v),
+q AS (SELECT qs.question_id, qs.section_no, qs.expected,
+             fa.word_id AS a_id, fb.word_id AS b_id, fc.word_id AS c_id, fe.word_id AS e_id
+      FROM qs
+      LEFT JOIN f fa ON fa.k = lower(replace(qs.a, 'İ', 'i' || chr(775)))
+      LEFT JOIN f fb ON fb.k = lower(replace(qs.b, 'İ', 'i' || chr(775)))
+      LEFT JOIN f fc ON fc.k = lower(replace(qs.c, 'İ', 'i' || chr(775)))
+      LEFT JOIN f fe ON fe.k = lower(replace(qs.expected, 'İ', 'i' || chr(775)))),
+seen AS (SELECT * FROM q WHERE a_id IS NOT NULL AND b_id IS NOT NULL AND c_id IS NOT NULL AND e_id IS NOT NULL),
+t0 AS (SELECT s.question_id, s.a_id, s.b_id, s.c_id,
+              list_transform(list_zip(list_transform(list_zip(ub.uv, ua.uv), lambda z: z[1] - z[2]), uc.uv),
+                             lambda z: z[1] + z[2]) AS tv
+       FROM seen s JOIN u ua ON ua.word_id = s.a_id JOIN u ub ON ub.word_id = s.b_id JOIN u uc ON uc.word_id = s.c_id),
+t AS (SELECT question_id, a_id, b_id, c_id,
+             CASE WHEN sqrt(list_sum(list_transform(tv, lambda x: x * x))) > 0
+                  THEN list_transform(tv, lambda x: x / sqrt(list_sum(list_transform(tv, lambda y: y * y))))
+                  ELSE tv END AS tv
+      FROM t0),
+sc AS (SELECT * FROM (SELECT t.question_id, u.word, u.word_id, list_dot_product(t.tv, u.uv) AS score
+                      FROM t CROSS JOIN u
+                      WHERE u.word_id NOT IN (t.a_id, t.b_id, t.c_id) AND len(u.uv) = len(t.tv))
+       WHERE score > 0),
+best AS (SELECT question_id, arg_max(word, (score, -word_id)) AS pred FROM sc GROUP BY question_id),
+per AS (SELECT s.section_no,
+               count(*) FILTER (WHERE lower(replace(b.pred, 'İ', 'i' || chr(775)))
+                                      = lower(replace(s.expected, 'İ', 'i' || chr(775)))) AS correct,
+               count(*) AS seen
+        FROM seen s LEFT JOIN best b USING (question_id) GROUP BY s.section_no),
+secs AS (SELECT trim(replace(substr(line, 3), chr(13), '')) AS section,
+                row_number() OVER (ORDER BY line_no) AS section_no
+         FROM analogy_questions WHERE starts_with(line, ': ')),
+r AS (SELECT secs.section_no, secs.section, coalesce(per.correct, 0) AS correct, coalesce(per.seen, 0) AS seen
+      FROM secs LEFT JOIN per USING (section_no)),
+w AS (SELECT *,
+             sum(correct) OVER o AS c_all, sum(seen) OVER o AS s_all,
+             sum(CASE WHEN section_no <= 5 THEN correct ELSE 0 END) OVER o AS c_sem,
+             sum(CASE WHEN section_no <= 5 THEN seen ELSE 0 END) OVER o AS s_sem,
+             sum(CASE WHEN section_no > 5 THEN correct ELSE 0 END) OVER o AS c_syn,
+             sum(CASE WHEN section_no > 5 THEN seen ELSE 0 END) OVER o AS s_syn
+      FROM r WINDOW o AS (ORDER BY section_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT section_no::INTEGER AS section_no, section, correct::BIGINT AS correct, seen::BIGINT AS seen,
+       CASE WHEN seen > 0 THEN correct / seen END AS accuracy,
+       CASE WHEN s_all > 0 THEN c_all / s_all END AS total_acc,
+       CASE WHEN s_sem > 0 THEN c_sem / s_sem END AS semantic_acc,
+       CASE WHEN s_syn > 0 THEN c_syn / s_syn END AS syntactic_acc
+FROM w
+"""
