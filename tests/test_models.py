@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from kelime.plans import models
@@ -18,3 +20,11 @@ def test_saved_forest_predicts_better_than_majority(spark, tables_dir, tmp_path)
                     F.avg((truth == "magazin").cast("double")).alias("share")).first()
     assert row["acc"] > row["share"]
     assert preds.filter(F.col("category").isNull()).count() == 0
+
+
+def test_logistic_regression_beats_majority_on_held_out_articles(spark):
+    # The smallest tables hold only two test articles; the next scale holds a usable test split.
+    preds = models.train_eval_logreg(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    row = preds.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")).first()
+    counts = [r["n"] for r in preds.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert row["acc"] > max(counts) / sum(counts)
