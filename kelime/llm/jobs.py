@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelime.llm import simhash
+from kelime.llm import mixing, quality_rules, simhash
 from kelime.sources.tables import table
 
 
@@ -14,3 +14,17 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge all documents by the base rules and a decision list learned from the labels."""
+    judged = quality_rules.judge(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the mix takes from every document, and its source's size and target."""
+    taken = mixing.copies(table(spark, tables_dir, "documents"))
+    return taken.select("doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).alias("taken"))
