@@ -9,7 +9,9 @@ list of readable conditions that becomes one Spark ``CASE`` expression.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 from math import log2
 from operator import and_
 from typing import NamedTuple
@@ -54,8 +56,8 @@ def _repeat_words(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         # Equal windows stand side by side once sorted; each start then covers
         # five words, or fewer where the next repeated window begins earlier.
-        pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        starts = let(pairs, lambda p: F.array_sort(F.array_distinct(F.flatten(F.zip_with(
+        pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        starts = let(pairs, lambda p: F.sort_array(F.array_distinct(F.flatten(F.zip_with(
             F.slice(p, 1, F.size(p) - 1), F.slice(p, 2, F.size(p) - 1),
             lambda a, b: F.when(a.h == b.h, F.array(a.i, b.i)).otherwise(
                 F.array().cast("array<int>")))))))
@@ -99,17 +101,26 @@ def _histogram(rows: DataFrame) -> dict[tuple[str, int, bool], tuple[int, int]]:
     return {(r.f, r.bin, r.held): (r.bad, r.n - r.bad) for r in cells.collect()}
 
 
-def _candidates(cells: dict, cuts: dict[str, list[float]]):
-    """Every threshold condition with its (bad, good) counts among growing and held-back rows."""
+def _candidates(cells: dict, cuts: dict[str, list[float]]) -> Iterator[tuple[Condition, tuple[int, int]]]:
+    """Every threshold condition with its (bad, good) counts among the growing rows."""
     for f, edges in cuts.items():
-        for above in (True, False):
-            for k, edge in enumerate(edges):
-                inside = [[0, 0], [0, 0]]
-                for b in range(k + 1, len(edges) + 1) if above else range(k + 1):
-                    for held in (False, True):
-                        for j in (0, 1):
-                            inside[held][j] += cells.get((f, b, held), (0, 0))[j]
-                yield Condition(f, above, edge), inside
+        bins = [cells.get((f, b, False), (0, 0)) for b in range(len(edges) + 1)]
+        for k, edge in enumerate(edges, 1):
+            for above, part in ((True, bins[k:]), (False, bins[:k])):
+                yield Condition(f, above, edge), (sum(b for b, _ in part), sum(g for _, g in part))
+
+
+def _prune(held: DataFrame, grown: list[Condition]) -> Rule | None:
+    """The part of a grown rule that is most precise on ``held``, or None if none is precise enough."""
+    parts = [part for n in range(1, len(grown) + 1) for part in combinations(grown, n)]
+    if not parts:
+        return None
+    holds = [reduce(and_, (c.column() for c in part)) for part in parts]
+    counts = held.agg(*(F.struct(F.coalesce(F.sum(F.when(h, F.col("bad"))), F.lit(0)), F.count_if(h))
+                        for h in holds)).first()
+    precise = [((bad + 1) / (n + 2), bad, part) for (bad, n), part in zip(counts, parts, strict=True)
+               if bad and bad >= MIN_PRECISION * n]
+    return max(precise, key=lambda x: (x[0], x[1]))[2] if precise else None
 
 
 def learn_rules(stats: DataFrame, labels: DataFrame) -> list[Rule]:
@@ -120,9 +131,12 @@ def learn_rules(stats: DataFrame, labels: DataFrame) -> list[Rule]:
     back, the list ends there; it may be empty.
     """
     known = stats.join(labels.filter("quality IS NOT NULL").select("doc_id", "quality"), "doc_id")
-    edges = known.agg(*(F.percentile_approx(f, [i / BINS for i in range(1, BINS)], 1000).alias(f)
-                        for f in RATIOS)).first()
-    cuts = {f: sorted(set(edges[f] or [])) for f in RATIOS}
+    # Candidate thresholds: quantiles of the bad rows and of the good ones.
+    steps = [i / BINS for i in range(BINS)]
+    quantiles = [F.percentile_approx(F.when(F.col("quality") == q, F.col(f)), steps, 1000).alias(f"{f}_{q}")
+                 for f in RATIOS for q in (0, 1)]
+    edges = known.agg(*quantiles).first()
+    cuts = {f: sorted({*(edges[f"{f}_0"] or []), *(edges[f"{f}_1"] or [])}) for f in RATIOS}
     # A value's bin is the number of thresholds that it reaches.
     bins = [sum(((F.col(f) >= e).cast("int") for e in cuts[f]), F.lit(0)).alias(f"bin_{f}") for f in RATIOS]
     rows = store(known.select((1 - F.col("quality")).cast("int").alias("bad"),
@@ -130,30 +144,24 @@ def learn_rules(stats: DataFrame, labels: DataFrame) -> list[Rule]:
     rules: list[Rule] = []
     while len(rules) < MAX_RULES:
         left = reduce(and_, (~reduce(and_, (c.column() for c in r)) for r in rules), F.lit(True))
-        grown: list[tuple[Condition, float]] = []
+        grown: list[Condition] = []
         scope, share = left, None
         while len(grown) < MAX_CONDITIONS:
             cells = _histogram(rows.filter(scope))
             if share is None:
                 one = [v for (f, _, held), v in cells.items() if f == "word_length" and not held]
-                bad, good = sum(v[0] for v in one), sum(v[1] for v in one)
-                share = bad / max(1, bad + good)
-            gain, best, inside = max(
-                ((b * (log2(b / (b + g)) - log2(share)), c, x) for c, x in _candidates(cells, cuts)
-                 for b, g in x[:1] if b and share), default=(0, None, None))
+                share = sum(bad for bad, _ in one) / max(1, sum(map(sum, one)))
+            gain, best = max(((b * (log2(b / (b + g)) - log2(share)), c)
+                              for c, (b, g) in _candidates(cells, cuts) if b), default=(0.0, None))
             if gain <= 1e-9:
                 break
-            (b, g), (hb, hg) = inside
-            grown.append((best, (hb + 1) / (hb + hg + 2)))
+            grown.append(best)
+            b, g = dict(_candidates(cells, cuts))[best]
             scope, share = scope & best.column(), b / (b + g)
-        # Prune: keep the shortest beginning that is as precise on the held-back rows.
-        if not grown:
-            break
-        top = max(p for _, p in grown)
-        if top < MIN_PRECISION * 0.95:
+        rule = _prune(rows.filter(left & F.col("held")), grown)
+        if rule is None:
             break
-        size = next(i for i, (_, p) in enumerate(grown, 1) if p >= top - 0.005)
-        rules.append(tuple(c for c, _ in grown[:size]))
+        rules.append(rule)
     return rules
 
 
@@ -176,6 +184,6 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stats = with_ratios(store(text_statistics(docs), "statistics"))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    rules = learn_rules(stats, labels)
+    rules = learn_rules(stats.filter(~failed), labels)
     return (stats.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
