@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelime.llm import mixing, quality_rules, simhash
+from kelime.llm import mixing, packing, quality_rules, simhash
 from kelime.sources.tables import table
 
 
@@ -28,3 +30,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = mixing.copies(table(spark, tables_dir, "documents"))
     return taken.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 1,024 tokens; ``TOKENIZER_DIR`` names the vocabulary's folder."""
+    return packing.pack(table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
