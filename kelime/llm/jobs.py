@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelime.llm import mixing, packing, quality_rules, simhash
+from kelime.llm import language_id, mixing, packing, quality_rules, quality_score, simhash
 from kelime.sources.tables import table
 
 
@@ -35,3 +35,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 1,024 tokens; ``TOKENIZER_DIR`` names the vocabulary's folder."""
     return packing.pack(table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of all documents from the labels of three quarters of them."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = language_id.fold(F.col("doc_id"), 4) == 2
+    found = language_id.identify(docs, docs.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the quality of all documents from the labels of four fifths of them."""
+    held_out = language_id.fold(F.col("doc_id"), 5) == 0
+    found = quality_score.score(table(spark, tables_dir, "documents"),
+                                table(spark, tables_dir, "labels").filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"))
