@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelime.llm import language_id, mixing, packing, quality_rules, quality_score, simhash
+from kelime.llm import (
+    hash_forest,
+    language_id,
+    mixing,
+    packing,
+    page_template,
+    quality_rules,
+    quality_score,
+    simhash,
+)
 from kelime.sources.tables import table
 
 
@@ -52,3 +61,15 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 table(spark, tables_dir, "labels").filter(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "score",
                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten nearest other vectors of every hundredth embedding."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("v"))
+    return hash_forest.nearest(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article text of all web pages."""
+    found = page_template.extract(table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
