@@ -13,9 +13,11 @@ from kelime.llm import (
     mixing,
     packing,
     page_template,
+    phrase_dedup,
     quality_rules,
     quality_score,
     simhash,
+    suffix_dedup,
 )
 from kelime.sources.tables import table
 
@@ -73,3 +75,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article text of all web pages."""
     found = page_template.extract(table(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove 20-word passages that also start earlier from all documents."""
+    found = phrase_dedup.remove_repeats(table(spark, tables_dir, "documents"))
+    return found.select("row.doc_id", "kept.n_words", "kept.n_removed", "kept.kept_sha256")
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove 400-byte strings that also start elsewhere from all documents."""
+    found = suffix_dedup.remove_repeats(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -97,6 +97,6 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = M
     """
     taken = (copies(docs, weights, max_copies, seed).groupBy("doc_id").agg(F.min("copies").alias("_copies"))
              .filter("_copies > 0").withColumnRenamed("doc_id", "_doc"))
-    joined = docs.join(store(taken, "taken"), F.col("doc_id").eqNullSafe(F.col("_doc")))
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(docs[c] for c in docs.columns)))
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(store(taken, "taken"), F.col("row.doc_id").eqNullSafe(F.col("_doc")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")
