@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kelime.llm.recurrence import Scheme, Units, find, merged, with_spans
 from kelime.llm.tables import store
@@ -82,7 +83,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return copies.union(located)
 
 
-@F.pandas_udf("n_words long, n_removed long, text string, kept_sha256 string")
+@F.pandas_udf(T.StructType([
+    T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
+    T.StructField("text", T.StringType()), T.StructField("kept_sha256", T.StringType())]))
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     """Texts without the words of their spans, counts, and the digest of the words left."""
     rows = []
