@@ -97,7 +97,8 @@ def pack_shard(ids: list[np.ndarray], texts: list[str], window: int) -> Iterator
             yield [(at, begin[at], window)]
             begin[at] += window
     unused = np.array([len(own) > start for own, start in zip(ids, begin, strict=True)])
-    index = Index(texts)
+    # The index holds what is left to pack: the part of each text after its full windows.
+    index = Index([t[len(t) * start // len(own):] for t, own, start in zip(texts, ids, begin, strict=True)])
     open_pieces, seed = [], 0
     room = window
     while unused.any():
@@ -150,10 +151,9 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW) -> DataFrame
                                       [c.split()[0] for c in SCHEMA.split(", ")])
 
     text = F.coalesce("text", F.lit(""))
-    # Smallest word hashes under two seeds: texts with many words in common often agree on them.
-    keys = let(words_of(text), lambda w: F.struct(
-        F.array_min(F.transform(w, lambda x: F.xxhash64(x))).alias("a"),
-        F.array_min(F.transform(w, lambda x: F.xxhash64(x, F.lit(1)))).alias("b")))
+    # Smallest and largest word hash: texts with many words in common often agree on them.
+    keys = let(F.transform(words_of(text), lambda word: F.xxhash64(word)),
+               lambda h: F.struct(F.array_min(h).alias("low"), F.array_max(h).alias("high")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), keys.alias("near"))
             .repartitionByRange(parts, "near", "doc_id").sortWithinPartitions("near", "doc_id")
