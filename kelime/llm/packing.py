@@ -154,7 +154,6 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW) -> DataFrame
     # Smallest and largest word hash: texts with many words in common often agree on them.
     keys = let(F.transform(words_of(text), lambda word: F.xxhash64(word)),
                lambda h: F.struct(F.array_min(h).alias("low"), F.array_max(h).alias("high")))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), keys.alias("near"))
-            .repartitionByRange(parts, "near", "doc_id").sortWithinPartitions("near", "doc_id")
+            .repartitionByRange("near", "doc_id").sortWithinPartitions("near", "doc_id")
             .select("doc_id", "text").mapInArrow(run, SCHEMA))
