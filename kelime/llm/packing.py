@@ -1,7 +1,7 @@
 """Packing documents into fixed windows of tokens, neighbours first.
 
-Documents are split into shards of lexically close texts.  Each shard keeps a
-BM25 inverted index of the pieces that do not fill a window of their own; a seed
+Documents are split into shards as they are stored.  Each shard keeps a BM25
+inverted index of the pieces that do not fill a window of their own; a seed
 piece retrieves its best unused neighbours, which fill up its window.  The
 neighbour that no longer fits is cut, and its rest returns to the index.
 """
@@ -13,15 +13,15 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from heapq import nlargest
+from heapq import nlargest, nsmallest
+from itertools import chain
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelime.llm.tables import let, words_of
-
 WINDOW = 1024
 #: Documents that a shard's index holds at a time.
 SHARD = 2048
@@ -63,23 +63,24 @@ class Index:
     """BM25 inverted index over the unused pieces of one shard."""
 
     def __init__(self, texts: list[str]):
-        counts = [Counter(t.split()) for t in texts]
-        lengths = np.array([sum(c.values()) for c in counts], float)
-        norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(texts) else 1.0))
+        self.counts = [Counter(t.split()) for t in texts]
+        lengths = np.array([c.total() for c in self.counts], float)
+        self.norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(texts) else 1.0))
+        self.n, self.found_in = len(texts), Counter(chain.from_iterable(self.counts))
         self.postings: dict[str, list[int]] = defaultdict(list)
-        for at, terms in enumerate(counts):
+        # A term of one piece retrieves nothing.
+        self.shared = [[t for t in c if self.found_in[t] > 1] for c in self.counts]
+        for at, terms in enumerate(self.shared):
             for term in terms:
                 self.postings[term].append(at)
-        self.counts, self.norm, self.n = counts, norm, len(texts)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> list[int]:
         """Unused pieces that share the seed's rarest terms, best first."""
-        known = self.postings
-        terms = sorted((t for t in self.counts[seed] if len(known[t]) > 1), key=lambda t: (len(known[t]), t))
         scores: dict[int, float] = defaultdict(float)
-        for term in terms[:QUERY_TERMS]:
-            rarity = np.log1p((self.n - len(known[term]) + 0.5) / (len(known[term]) + 0.5))
-            for at in known[term]:
+        for term in nsmallest(QUERY_TERMS, self.shared[seed], key=self.found_in.__getitem__):
+            holders = self.postings[term]
+            rarity = log1p((self.n - len(holders) + 0.5) / (len(holders) + 0.5))
+            for at in holders:
                 if unused[at]:
                     tf = self.counts[at][term]
                     scores[at] += rarity * tf * (K1 + 1) / (tf + self.norm[at])
@@ -150,10 +151,6 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW) -> DataFrame
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
                                       [c.split()[0] for c in SCHEMA.split(", ")])
 
-    text = F.coalesce("text", F.lit(""))
-    # Smallest and largest word hash: texts with many words in common often agree on them.
-    keys = let(F.transform(words_of(text), lambda word: F.xxhash64(word)),
-               lambda h: F.struct(F.array_min(h).alias("low"), F.array_max(h).alias("high")))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), keys.alias("near"))
-            .repartitionByRange("near", "doc_id").sortWithinPartitions("near", "doc_id")
-            .select("doc_id", "text").mapInArrow(run, SCHEMA))
+    # Each task indexes the documents that it reads, so no text moves between machines.
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(run, SCHEMA))
