@@ -24,7 +24,7 @@ from kelime.llm.tables import store
 
 #: A template token stands on this many pages of its host at least, and on this share of them.
 MIN_PAGES = 5
-MIN_SHARE = 0.5
+MIN_SHARE = 0.8
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
@@ -121,20 +121,26 @@ def templates(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
     frequent = store(tokens.filter(F.col("pages") >= MIN_PAGES).join(sizes, "host")
                      .filter(F.col("pages") >= MIN_SHARE * F.col("all_pages")), "tokens")
-    # A class is valid if it has several tokens; a text in it is fixed if its element is in a valid class too.
+    # A class is valid if it has several tokens; its texts are fixed if their elements nest into the template, too.
     valid = frequent.groupBy("host", "vector").agg(F.count("*").alias("size")).filter("size > 1").select("host", "vector")
-    members = store(frequent.join(valid, ["host", "vector"]), "members")
-    elements = members.filter("NOT text").select("host", F.col("token").alias("inside")).distinct()
+    members = frequent.join(valid, ["host", "vector"])
+    elements = frequent.filter("NOT text").select("host", F.col("token").alias("inside")).distinct()
     return members.filter("text").join(elements, ["host", "inside"]).groupBy("host").agg(
         F.collect_set("token").alias("fixed"))
 
 
 def article(page: str, fixed: set[int]) -> str:
-    """The article of one page: its blocks in page order, without texts of the template."""
+    """The article of one page: the blocks of its slots in page order.
+
+    A page that marks its article has its slots there, and all that they hold
+    counts, even what many articles quote.  Elsewhere texts of the template go.
+    """
     _, texts = parse(page)
-    slots = [t for t in texts if not t.aside and (not t.text.strip() or not fixed or _token(t.place, t.text) not in fixed)]
+    slots = [t for t in texts if not t.aside]
     if any(t.article for t in texts):
         slots = [t for t in slots if t.article]
+    elif fixed:
+        slots = [t for t in slots if not t.text.strip() or _token(t.place, t.text) not in fixed]
     blocks: dict[int, list[str]] = {}
     for t in slots:
         blocks.setdefault(t.block, []).append(t.text)
