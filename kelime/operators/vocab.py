@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from kelime.operators.ranking import global_index, top_k_per_group
 from kelime.session import freeze
 
-# Largest vocabulary fitted by default, the same cap as pyspark.ml's CountVectorizer.
-DEFAULT_VOCAB_CAP = 1 << 18
-
 
 def term_counts(tokens: DataFrame, words_col: str = "words") -> DataFrame:
     """``(word, count)``: how often each term occurs over all rows."""
@@ -51,25 +48,24 @@ def doc_term_counts(tokens: DataFrame, vocab: DataFrame, key: str = "path",
 
 
 def fit_vocabulary(tokens: DataFrame, words_col: str = "words",
-                   cap: int = DEFAULT_VOCAB_CAP, min_df: int = 1) -> DataFrame:
-    """Vocabulary of all terms, at most ``cap`` kept by count desc, term asc."""
+                   cap: int | None = None, min_df: int = 1) -> DataFrame:
+    """Vocabulary of all terms, or of the ``cap`` first by count desc, term asc."""
     counts = term_counts(tokens, words_col)
     if min_df > 1:
         docs = (tokens.select(F.explode(F.array_distinct(words_col)).alias("word"))
                 .groupBy("word").agg(F.count(F.lit(1)).alias("df")))
         counts = counts.join(docs.filter(F.col("df") >= min_df).select("word"), "word")
     ranked = rank_vocab(counts)
-    return ranked.filter(F.col("word_id") < cap)
+    return ranked if cap is None else ranked.filter(F.col("word_id") < cap)
 
 
 def count_vectorize(tokens: DataFrame, key: str = "path", words_col: str = "words",
-                    cap: int = DEFAULT_VOCAB_CAP) -> DataFrame:
+                    cap: int | None = None) -> DataFrame:
     """``(key, term, count)``: sparse term counts over a vocabulary fitted on all rows."""
     vocab = fit_vocabulary(tokens, words_col, cap).select(F.col("word").alias("term"))
     occ = tokens.select(key, F.explode(words_col).alias("term"))
     per_doc = occ.groupBy(key, "term").agg(F.count(F.lit(1)).alias("count"))
-    # The vocabulary is bounded by ``cap`` terms, so broadcasting it is safe.
-    return per_doc.join(F.broadcast(vocab), "term", "left_semi").select(key, "term", "count")
+    return per_doc.join(vocab, "term", "left_semi").select(key, "term", "count")
 
 
 def hashed_term_counts(tokens: DataFrame, key: str = "path", words_col: str = "words",

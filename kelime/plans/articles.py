@@ -119,7 +119,7 @@ def doc_term_counts(spark, tables_dir):
 
 def count_vectorize(spark, tables_dir):
     """Sparse counts of a vocabulary fitted on single-whitespace tokens."""
-    return V.count_vectorize(tokenize_simple(spark, tables_dir), key="path")
+    return V.count_vectorize(tokenize_simple(spark, tables_dir), key="path", cap=1 << 18)
 
 
 def hashing_tf(spark, tables_dir, num_features: int = 5000):

@@ -2,7 +2,7 @@
 
 Models are ``pyspark.ml`` pipelines: fitting runs distributed over the
 training rows, and only model-sized state (coefficients, trees, centroids,
-vocabularies bounded by their cap) lives on the driver.
+vocabularies) lives on the driver.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from kelime.functions import text as T
 from kelime.operators import metrics as M
 from kelime.operators import vocab as V
-from kelime.session import checkpoint_root, output_path
+from kelime.session import checkpoint_root, output_path, path_exists
 from kelime.sources import articles as A
 from kelime.sources.tables import table
 
 SEED = 10
+#: Vocabularies keep every term of the rows that they are fitted on.
+ALL_TERMS = 2**31 - 1
 
 
 def _files(spark, tables_dir):
@@ -79,7 +81,7 @@ def _forest_pipeline(seed: int = SEED) -> Pipeline:
         StringIndexer(inputCol="category", outputCol="label", stringOrderType="frequencyDesc",
                       handleInvalid="skip"),
         Tokenizer(inputCol="text", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="features"),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=ALL_TERMS),
         RandomForestClassifier(numTrees=20, maxDepth=5, impurity="gini", seed=seed)])
 
 
@@ -131,13 +133,15 @@ def predict_text(model: PipelineModel, docs: DataFrame, key: str = "path") -> Da
 
 
 def predict_categories(spark, tables_dir, path: str | None = None):
-    """Score every article file with the saved category model (training it once if absent)."""
+    """Score every article file with the saved category model.
+
+    The model is trained first only where none was saved; one that can't be
+    loaded is an error and stays as it is.
+    """
     path = path or default_model_path(spark, tables_dir)
-    try:
-        model = load_category_model(path)
-    except Exception:
+    if not path_exists(spark, path):
         train_forest_model(spark, tables_dir, path)
-        model = load_category_model(path)
+    model = load_category_model(path)
     files = _files(spark, tables_dir)
     name = A.file_name_of()
     picked = (files.select("path", "file_id", "landed_at", "content")
@@ -154,7 +158,7 @@ def cluster_articles_kmeans(spark, tables_dir, k: int = 5):
             .distinct())
     docs = docs.withColumn("category", F.regexp_extract("doc_key", A.ARTICLE_NAME, 1)).filter(
         F.col("category").isin(list(A.CATEGORY_LABELS)))
-    pipe = Pipeline(stages=[CountVectorizer(inputCol="words", outputCol="features"),
+    pipe = Pipeline(stages=[CountVectorizer(inputCol="words", outputCol="features", vocabSize=ALL_TERMS),
                             KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")])
     model = pipe.fit(docs)
     out = model.transform(docs)
@@ -172,7 +176,7 @@ def lda_topics(spark, tables_dir, k: int = 5, iters: int = 10, terms: int = 10,
     stop_words = [r["word"] for r in counts.orderBy(F.desc("count"), F.asc("word")).limit(stop).collect()]
     pipe = Pipeline(stages=[
         StopWordsRemover(inputCol="words", outputCol="kept", stopWords=stop_words, caseSensitive=True),
-        CountVectorizer(inputCol="kept", outputCol="features"),
+        CountVectorizer(inputCol="kept", outputCol="features", vocabSize=ALL_TERMS),
         LDA(k=k, maxIter=iters, optimizer="em", seed=SEED)])
     model = pipe.fit(toks)
     vocab = model.stages[1].vocabulary

@@ -14,7 +14,7 @@ from kelime.operators import vectors as VX
 from kelime.plans import articles as PA
 from kelime.operators.ranking import global_index, top_k_per_group
 from kelime.operators.similarity import similar_pairs, top_k_similar, unit
-from kelime.session import output_path
+from kelime.session import freeze, output_path
 from kelime.sources import articles as A
 from kelime.sources import questions as Q
 from kelime.sources import vector_files as VF
@@ -199,15 +199,16 @@ def similar_articles(spark, tables_dir, k: int = 10):
 def knn_classify_articles(spark, tables_dir, k: int = 5):
     """Test articles labelled by a k-nearest-neighbour vote over training document vectors."""
     arts = A.labelled_split_articles(table(spark, tables_dir, "article_files"))
-    toks = arts.select("doc_key", "split", "label", T.tokens_prefix("text", 5).alias("words"))
+    toks = arts.select("path", "doc_key", "split", "label", T.tokens_prefix("text", 5).alias("words"))
     vectors = _vectors(spark, tables_dir)
-    pooled = VX.pool_documents(toks.select("doc_key", "words"), vectors, "doc_key")
-    avg = VX.doc_vector_avg(pooled, VX.vector_dim(vectors), "doc_key")
-    docs = toks.select("doc_key", "split", "label").join(
-        avg.select("doc_key", VX.nonzero_unit(F.col("vector")).alias("u")), "doc_key")
+    pooled = VX.pool_documents(toks.select("path", "words"), vectors, "path")
+    avg = VX.doc_vector_avg(pooled, VX.vector_dim(vectors), "path")
+    # By path: an article in both splits has a vector of its own in each.
+    docs = freeze(toks.select("path", "doc_key", "split", "label").join(
+        avg.select("path", VX.nonzero_unit(F.col("vector")).alias("u")), "path"))
     train = global_index(docs.filter(F.col("split") == "train").filter(F.col("u").isNotNull()),
-                         [F.asc("doc_key")], name="_id")
-    test = global_index(docs.filter(F.col("split") == "test"), [F.asc("doc_key")], name="_id")
+                         [F.asc("doc_key"), F.asc("path")], name="_id")
+    test = global_index(docs.filter(F.col("split") == "test"), [F.asc("doc_key"), F.asc("path")], name="_id")
     queries = test.filter(F.col("u").isNotNull()).select(F.col("_id").alias("qid"), F.col("u").alias("qvec"))
     cands = train.select(F.col("_id").alias("cid"), F.col("doc_key").alias("cword"), F.col("u").alias("cvec"))
     hits = top_k_similar(queries, cands, k)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kelime.functions.text import strip_cr_and_final_newline
-from kelime.session import freeze
+from kelime.session import freeze, path_exists
 from kelime.sources import articles as A
 
 # Schema of the article listing rows that land as Parquet files.
@@ -83,10 +83,8 @@ def _write_buckets(df: DataFrame, path: str) -> None:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    """The table at ``path``, or None if there is none yet; a table that can't be read is an error."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def merge_articles(batch: DataFrame, table_path: str, buckets: int = 64) -> None:
