@@ -24,7 +24,7 @@ from kelime.llm.recurrence import Scheme, Units, find, merged, with_spans
 WINDOW = 400
 ANCHOR = 100
 #: Bytes that a shard gathers before its transform is built; pieces of one anchor stay together.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 16
 
 
 def raw_bytes(text: bytes) -> Units:
@@ -39,13 +39,14 @@ SCHEME = Scheme(raw_bytes, WINDOW, ANCHOR)
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes in the order of their first ``depth`` symbols, by doubling the sorted length."""
     n, length = len(symbols), 1
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
+    rank = symbols
     while True:
         ahead = np.zeros(n, np.int64)
         ahead[:max(0, n - length)] = rank[length:] + 1
         key = rank * (n + 1) + ahead
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
+        rank = np.empty(n, np.int64)
         rank[order] = new
         length *= 2
         if length >= depth or new[-1] == n - 1:
@@ -55,7 +56,8 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
 def shared_prefixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix order, and whether each suffix shares ``depth`` symbols with the one before it."""
     order = suffix_order(symbols, depth)
-    transform = symbols[order - 1]
+    # Narrow numbers sort in linear time.
+    transform = symbols[order - 1].astype(np.uint16 if symbols.max() < 1 << 16 else np.int64)
     # Row k of the sorted symbols stands at row back[k] of the transform.
     back = np.argsort(transform, kind="stable")
     ordered = transform[back]
@@ -66,10 +68,7 @@ def shared_prefixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.nda
         if not len(frontier) or not len(open_rows):
             break
         # A boundary of this length between the two rows makes one that is a symbol longer.
-        passed = np.zeros(len(symbols) + 1, np.int32)
-        passed[frontier + 1] = 1
-        np.cumsum(passed, out=passed)
-        split = passed[high + 1] > passed[low + 1]
+        split = np.searchsorted(frontier, high, "right") > np.searchsorted(frontier, low, "right")
         frontier = open_rows[split]
         open_rows, low, high = open_rows[~split], low[~split], high[~split]
     same = np.zeros(len(symbols), bool)
