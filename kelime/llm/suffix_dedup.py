@@ -61,18 +61,28 @@ def shared_prefixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.nda
     # Row k of the sorted symbols stands at row back[k] of the transform.
     back = np.argsort(transform, kind="stable")
     ordered = transform[back]
-    open_rows = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
-    frontier = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
-    low, high = back[open_rows - 1], back[open_rows]
+    n = len(symbols)
+    same = np.concatenate([[False], ordered[1:] == ordered[:-1]])
+    frontier = np.flatnonzero(~same)[1:]
+    low = np.concatenate([[0], back[:-1]])
+    alphabet = np.unique(ordered[same]).astype(np.int64) * n
+    rows = ordered.astype(np.int64) * n + back
     for _ in range(1, depth):
-        if not len(frontier) or not len(open_rows):
+        if not len(frontier):
             break
-        # A boundary of this length between the two rows makes one that is a symbol longer.
-        split = np.searchsorted(frontier, high, "right") > np.searchsorted(frontier, low, "right")
-        frontier = open_rows[split]
-        open_rows, low, high = open_rows[~split], low[~split], high[~split]
-    same = np.zeros(len(symbols), bool)
-    same[open_rows] = True
+        # A boundary of this length between the places of two rows makes one that is a symbol longer.
+        # Few boundaries look up their rows, one for each symbol; many are looked up by the rows.
+        if 8 * len(frontier) * len(alphabet) < n:
+            longer = np.searchsorted(rows, (alphabet[:, None] + frontier).ravel())
+            longer = longer[longer < n]
+            frontier = np.unique(longer[same[longer]])
+        else:
+            held = np.flatnonzero(same)
+            passed = np.zeros(n, np.int64)
+            passed[frontier] = 1
+            np.cumsum(passed, out=passed)
+            frontier = held[passed[back[held]] > passed[low[held]]]
+        same[frontier] = False
     return order, same
 
 
