@@ -103,8 +103,8 @@ class Recurrence(NamedTuple):
     ``occurrences`` (h, g, doc_id, start, windows) are the pieces whose anchor h
     occurs again.  ``folded`` (h, g, n, first) has each different piece once,
     with the number of its occurrences and the first of them.  ``contested``
-    (h, n, doc_id, start, piece) are the first occurrences of different pieces
-    with one anchor, with their text.
+    (h, pieces, n, doc_id, start, piece) are the first occurrences of different
+    pieces with one anchor, with the number of those pieces and their text.
     """
 
     occurrences: DataFrame
@@ -138,24 +138,24 @@ def find(docs: DataFrame, scheme: Scheme) -> Recurrence:
                         .join(again, "h"), "occurrences")
     folded = store(occurrences.groupBy("h", "g").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("first")), "folded")
-    several = store(folded.groupBy("h").agg(F.count("*").alias("pieces")).filter("pieces > 1").select("h"), "several")
-    places = (folded.join(several, "h").select("h", "n", "first.*").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("h", "n", "start", "windows")).alias("places")))
+    several = store(folded.groupBy("h").agg(F.count("*").alias("pieces")).filter("pieces > 1"), "several")
+    places = (folded.join(several, "h").select("h", "pieces", "n", "first.*").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("h", "pieces", "n", "start", "windows")).alias("places")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 units = scheme.cut(text)
-                rows += [(p["h"], p["n"], doc, p["start"], units.data[
+                rows += [(p["h"], p["pieces"], p["n"], doc, p["start"], units.data[
                     units.starts[p["start"]]:units.ends[p["start"] + p["windows"] + scheme.window - 2]]) for p in wanted]
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                    ["h", "n", "doc_id", "start", "piece"])
+                    zip(*rows, strict=True), (*[pa.int64()] * 5, pa.binary()), strict=True)],
+                    ["h", "pieces", "n", "doc_id", "start", "piece"])
 
     contested = store(texts.join(store(places, "places"), "doc_id").select("doc_id", "text", "places")
-                      .mapInArrow(cut, "h long, n long, doc_id long, start long, piece binary"), "contested")
+                      .mapInArrow(cut, "h long, pieces long, n long, doc_id long, start long, piece binary"), "contested")
     return Recurrence(occurrences, folded, contested)
 
 

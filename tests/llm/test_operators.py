@@ -86,6 +86,30 @@ def test_shared_prefixes_of_suffixes():
         assert a <= b and same[k] == (a == b and len(a) == 6)
 
 
+def test_repeated_starts_equal_brute_force():
+    rng = random.Random(3)
+    for _ in range(50):
+        base = bytes(rng.choices(b"ab", k=60))
+        pieces = [base[at:at + rng.randint(8, 40)] + bytes(rng.choices(b"abcd", k=rng.randint(0, 12)))
+                  for at in rng.choices(range(20), k=4)] + [b"a" * rng.randint(8, 30)]
+        counts = Counter(p[i:i + 8] for p in pieces for i in range(len(p) - 7))
+        expected = [[i for i in range(len(p) - 7) if counts[p[i:i + 8]] > 1] for p in pieces]
+        for symbol in (1, 2, 4):
+            assert [f.tolist() for f in suffix_dedup.repeated_starts(pieces, 8, symbol)] == expected
+
+
+def test_crowded_passage_loses_the_same_bytes(spark, monkeypatch):
+    rng, passage = random.Random(4), " ".join(_words(random.Random(5), 120))
+    docs = spark.createDataFrame([(i, " ".join([*_words(rng, 80 + i % 3), passage, *_words(rng, 80)]))
+                                  for i in range(40)], "doc_id long, text string")
+    results = []
+    for limit in (256, 2):
+        monkeypatch.setattr(suffix_dedup, "SHARD_PIECES", limit)
+        results.append({r.doc_id: (r.n_removed, r.kept_sha256) for r in suffix_dedup.remove_repeats(docs).collect()})
+    assert results[0] == results[1]
+    assert all(n >= len(passage) for n, _ in results[0].values())
+
+
 def test_near_duplicates_equal_all_pairs(spark, empty):
     rng, base = random.Random(1), _words(random.Random(2), 400)
     rows = [" ".join(base[:i] + ["new"] + base[i:]) for i in range(0, 400, 5)]
