@@ -196,6 +196,15 @@ def similar_articles(spark, tables_dir, k: int = 10):
                                           F.col("cword").alias("other_path"), "score")
 
 
+def _neighbour_vote(hits: DataFrame, train: DataFrame) -> DataFrame:
+    """``(qid, prediction, closeness)``: the commonest label of the neighbours, ties to the lower one."""
+    votes = (hits.join(train.select(F.col("_id").alias("cid"), F.col("label").alias("_vote")), "cid")
+             .groupBy("qid", "_vote").agg(F.count(F.lit(1)).alias("_n"), F.max("score").alias("_best")))
+    return votes.groupBy("qid").agg(
+        F.max_by("_vote", F.struct(F.col("_n"), -F.col("_vote"))).alias("prediction"),
+        F.max("_best").alias("closeness"))
+
+
 def knn_classify_articles(spark, tables_dir, k: int = 5):
     """Test articles labelled by a k-nearest-neighbour vote over training document vectors."""
     arts = A.labelled_split_articles(table(spark, tables_dir, "article_files"))
@@ -211,15 +220,42 @@ def knn_classify_articles(spark, tables_dir, k: int = 5):
     test = global_index(docs.filter(F.col("split") == "test"), [F.asc("doc_key"), F.asc("path")], name="_id")
     queries = test.filter(F.col("u").isNotNull()).select(F.col("_id").alias("qid"), F.col("u").alias("qvec"))
     cands = train.select(F.col("_id").alias("cid"), F.col("doc_key").alias("cword"), F.col("u").alias("cvec"))
-    hits = top_k_similar(queries, cands, k)
-    votes = (hits.join(train.select(F.col("_id").alias("cid"), F.col("label").alias("_vote")), "cid")
-             .groupBy("qid", "_vote").agg(F.count(F.lit(1)).alias("_n")))
-    winner = votes.groupBy("qid").agg(
-        F.max_by("_vote", F.struct(F.col("_n"), -F.col("_vote"))).alias("prediction"))
+    winner = _neighbour_vote(top_k_similar(queries, cands, k), train)
     return (test.select(F.col("_id").alias("qid"), "doc_key", "label")
             .join(winner, "qid", "left").select("doc_key", "label", F.col("prediction").cast("double")))
 
 
+def knn_by_measure(spark, tables_dir, k: int = 5, report_path: str | None = None):
+    """Nearest-neighbour labels of the test articles by cosine and by Euclidean distance.
+
+    One row per measure and test article, with the closeness of its nearest
+    training article.  Articles without a known word have no neighbours.  The
+    accuracy of each measure is written to ``report_path``.
+    """
+    arts = A.labelled_split_articles(table(spark, tables_dir, "article_files"))
+    toks = arts.select("path", "split", "label", T.tokens_prefix("content", 5).alias("words"))
+    vectors = _vectors(spark, tables_dir)
+    avg = VX.doc_vector_avg(VX.pool_documents(toks.select("path", "words"), vectors), VX.vector_dim(vectors))
+    docs = freeze(toks.select("path", "split", "label").join(avg.select("path", "vector"), "path")
+                  .withColumn("unit", VX.nonzero_unit(F.col("vector"))))
+    train = global_index(docs.filter("split = 'train' AND unit IS NOT NULL"), [F.asc("path")], name="_id")
+    test = global_index(docs.filter("split = 'test'"), [F.asc("path")], name="_id")
+
+    def classified(name: str, vector: str, measure: str) -> DataFrame:
+        hits = top_k_similar(
+            test.filter("unit IS NOT NULL").select(F.col("_id").alias("qid"), F.col(vector).alias("qvec")),
+            train.select(F.col("_id").alias("cid"), F.col("path").alias("cword"), F.col(vector).alias("cvec")),
+            k, measure=measure)
+        return (test.withColumnRenamed("_id", "qid").join(_neighbour_vote(hits, train), "qid", "left")
+                .select(F.lit(name).alias("measure"), "path", "label", F.col("prediction").cast("double"), "closeness"))
+
+    found = freeze(classified("cosine", "unit", "dot").union(classified("euclidean", "vector", "euclidean")))
+    right = F.coalesce(F.col("prediction") == F.col("label"), F.lit(False))
+    (found.groupBy("measure").agg(F.avg(right.cast("int")).alias("accuracy"))
+     .write.mode("overwrite").parquet(report_path or output_path(spark, "knn-measures")))
+    return found
+
+
 # --------------------------------------------------------------- word classes
 
 def word_classes_job(spark, tables_dir, k: int = 500, rounds: int = 10, path: str | None = None):

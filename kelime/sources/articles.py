@@ -133,8 +133,8 @@ def split_scan(files: DataFrame, categories=tuple(CATEGORY_LABELS), mode: str =
 def labelled_split_articles(files: DataFrame) -> DataFrame:
     """Train/test copies with valid names and categories, as used by the classifiers.
 
-    ``(path, doc_key, split, category, label, text)``: latest delivery per
-    path; names of lowercase letters, digits and ``.txt``; categories 0-4.
+    ``(path, doc_key, split, category, label, text, content)``: latest delivery
+    per path, ``content`` being the file as it was; names of lowercase letters, digits and ``.txt``; categories 0-4.
     """
     name = file_name_of()
     picked = (files.select("path", "file_id", "landed_at", "content")
@@ -148,7 +148,8 @@ def labelled_split_articles(files: DataFrame) -> DataFrame:
         F.regexp_extract("path", SPLIT_PATH, 2).alias("split"),
         category.alias("category"),
         category_label(category).alias("label"),
-        strip_cr_and_final_newline("content").alias("text"))
+        strip_cr_and_final_newline("content").alias("text"),
+        "content")
     return out.filter(F.col("label") < INVALID_LABEL)
 
 

@@ -54,3 +54,22 @@ def test_article_in_both_splits_votes_with_its_own_text(spark, tmp_path):
                           "word_id long, word string, vector array<float>").write.parquet(str(tmp_path / "word_vectors.parquet"))
     got = vectors.knn_classify_articles(spark, str(tmp_path), k=1).collect()
     assert [tuple(r) for r in got] == [("spor001.txt", 4.0, 4.0)]
+
+
+def test_measures_can_choose_different_neighbours(spark, tmp_path):
+    # Made up: the test article points the way of the long vector but lies nearer to the short one.
+    files = [("news/spor/test/spor001.txt", "a\r\na"), ("news/spor/train/spor002.txt", "b"),
+             ("news/ekonomi/train/ekonomi003.txt", "c"), ("news/ekonomi/test/ekonomi004.txt", "unknown"),
+             ("news/ekonomi/train/ekonomi005.txt", "")]
+    spark.createDataFrame([(i, p, t, len(t), T0, T0) for i, (p, t) in enumerate(files)],
+                          SA.ARTICLE_FILES_SCHEMA).write.parquet(str(tmp_path / "article_files.parquet"))
+    spark.createDataFrame([(0, "a", [1.0, 0.0]), (1, "b", [9.0, 0.0]), (2, "c", [1.0, 1.0])],
+                          "word_id long, word string, vector array<float>").write.parquet(str(tmp_path / "word_vectors.parquet"))
+    got = vectors.knn_by_measure(spark, str(tmp_path), k=1, report_path=str(tmp_path / "report")).collect()
+    assert {tuple(r) for r in got} == {
+        ("cosine", "news/spor/test/spor001.txt", 4.0, 4.0, 1.0),
+        ("euclidean", "news/spor/test/spor001.txt", 4.0, 0.0, -1.0),
+        ("cosine", "news/ekonomi/test/ekonomi004.txt", 0.0, None, None),
+        ("euclidean", "news/ekonomi/test/ekonomi004.txt", 0.0, None, None)}
+    report = {r.measure: r.accuracy for r in spark.read.parquet(str(tmp_path / "report")).collect()}
+    assert report == {"cosine": 0.5, "euclidean": 0.0}
