@@ -67,11 +67,7 @@ def approx_nearest_words(spark, tables_dir, k: int = 10):
 def similar_word_pairs(spark, tables_dir, min_score: float = 0.8):
     """All word pairs of the vector table with cosine at least 0.8."""
     v = _vectors(spark, tables_dir).select(F.col("word_id").alias("id"), "word", F.col("vector").alias("vec"))
-    pairs = similar_pairs(v, min_score)
-    words = _vectors(spark, tables_dir).select(F.col("word_id").alias("qid"), F.col("word").alias("left_word"))
-    return (pairs.join(words, "qid")
-            .select(F.col("qid").alias("left_id"), F.col("cid").alias("right_id"), "left_word",
-                    F.col("cword").alias("right_word"), "score"))
+    return similar_pairs(v, min_score)
 
 
 # --------------------------------------------------------------- analogy questions
