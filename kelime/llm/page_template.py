@@ -1,10 +1,11 @@
-"""Main text of web pages by deducing each host's page template.
-
-Pages of one host are filled from one template.  Its tokens, tags and fixed texts
-at their place in the page, occur equally often on the same pages; tokens with
-one occurrence vector form an equivalence class.  Classes that are frequent and
-whose places lie inside another valid class nest into the template.  What a page
-holds besides is the content of slots, and the slots of the article are its text.
+"""Main text of web pages by deducing the templates of each host.
+
+Pages of one host are filled from a few templates.  Their tokens, tags and fixed
+texts at their place in the page, occur equally often on the same pages; tokens
+with one occurrence vector form an equivalence class.  Classes that are frequent
+among the pages of one layout and whose places lie inside the template, too, are
+its fixed part.  What a page holds besides is the content of slots.  Tags and
+names only tell which of the slots are the article.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from heapq import nlargest
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kelime.llm.tables import store
 
-#: A template token stands on this many pages of its host at least, and on this share of them.
+#: A template token stands on this many pages of a layout at least, and on this share of them.
 MIN_PAGES = 5
 MIN_SHARE = 0.8
 
@@ -35,7 +37,9 @@ _WORDS = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr br".split())
-#: Elements, and words in class, id or role, that never hold the article.
+#: Elements that make up a page's layout, unless they stand inside an article.
+_LAYOUT = frozenset("body div section main article nav header footer aside form".split())
+#: Elements, and words in class, id or role, whose slots are not the article.
 _ASIDE_TAGS = frozenset("head nav footer aside form button select menu dialog".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
@@ -44,25 +48,32 @@ _ASIDE_NAMES = frozenset(
     "toolbar widget".split())
 
 
-class Text(NamedTuple):
-    """A run of text, the block that it belongs to, its place in the page, and its role."""
+class Element(NamedTuple):
+    """An element: its parent's number, its place in the page, and what its tag and names tell."""
 
-    block: int
+    parent: int
+    tag: str
     place: str
-    text: str
     aside: bool
     article: bool
 
 
-def parse(page: str) -> tuple[list[str], list[Text]]:
-    """Places of the page's elements and its texts, in page order; open tags need no end."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    places, texts, block = [], [], 0
+class Text(NamedTuple):
+    """A run of text, the block that it belongs to, and the number of its element."""
+
+    block: int
+    element: int
+    text: str
+
+
+def parse(page: str) -> tuple[list[Element], list[Text]]:
+    """The page's elements, the page itself first, and its texts, in page order; open tags need no end."""
+    stack: list[tuple[str, int]] = [("", 0)]
+    elements, texts, block = [Element(0, "", "", False, False)], [], 0
     for m in _TOKEN.finditer(page):
         tag = (m["tag"] or "").lower()
         if m["text"]:
-            _, place, aside, article = stack[-1]
-            texts.append(Text(block, place, m["text"], aside, article))
+            texts.append(Text(block, stack[-1][1], m["text"]))
         elif tag and m["close"]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if at:
@@ -76,71 +87,100 @@ def parse(page: str) -> tuple[list[str], list[Text]]:
                 if at:
                     del stack[at:]
             elif tag == "br":
-                texts.append(Text(block, stack[-1][1], " ", *stack[-1][2:]))
+                texts.append(Text(block, stack[-1][1], " "))
             if tag in _VOID:
                 continue
             names = {w for found in _NAMES.findall(m["attrs"]) for w in _WORDS.findall("".join(found).lower())}
-            _, place, aside, article = stack[-1]
-            place = f"{place}/{tag}" + "".join(f".{n}" for n in sorted(names))
-            places.append(place)
-            stack.append((tag, place, aside or tag in _ASIDE_TAGS or bool(names & _ASIDE_NAMES)
-                          or tag == "header" and not article, article or tag in ("article", "main")))
-    return places, texts
+            parent = stack[-1][1]
+            inside = elements[parent].article
+            place = f"{elements[parent].place}/{tag}" + "".join(f".{n}" for n in sorted(names))
+            stack.append((tag, len(elements)))
+            elements.append(Element(parent, tag, place, tag in _ASIDE_TAGS or bool(names & _ASIDE_NAMES)
+                                    or tag == "header" and not inside, inside or tag in ("article", "main")))
+    return elements, texts
 
 
 def _token(place: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{place}\n{' '.join(text.split())}") - (1 << 63)
 
 
+def _layout(elements: list[Element]) -> int:
+    """Hash of the places that make up the page's layout."""
+    return _token("\n".join(sorted({e.place for e in elements if e.tag in _LAYOUT and "/article" not in
+                                    elements[e.parent].place})))
+
+
+def _subject(texts: list[Text]) -> int:
+    """Hash of the page's three longest texts, by which copies of a page are known."""
+    return _token("\n".join(nlargest(3, {t.text for t in texts}, key=lambda t: (len(t), t))))
+
+
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, fixed): hashes of the texts that belong to each host's template.
+    """(host, fixed): hashes of the texts that belong to the templates of each host.
 
-    An occurrence vector is held as the sum of a hash of (page, count) over the
-    token's pages, which partial aggregation adds up before the shuffle however
-    many pages a host has.
+    Texts are judged among the pages of one layout, and among all pages of the
+    host for those that all its layouts share.  An occurrence vector is held as
+    the sum of a hash of (page, count) over the token's pages, which partial
+    aggregation adds up before the shuffle however many pages a host has.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for page, host, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                places, texts = parse(source)
+                elements, texts = parse(source)
+                places = [e.place for e in elements]
                 seen = Counter((_token(p), _token(p.rpartition("/")[0]), False) for p in places)
-                seen.update((_token(t.place, t.text), _token(t.place), True) for t in texts if t.text.strip())
-                rows += [(host, token, inside, text, n, xxhash.xxh32_intdigest(f"{page} {n}"))
+                seen.update((_token(places[t.element], t.text), _token(places[t.element]), True)
+                            for t in texts if t.text.strip())
+                layout, subject = _layout(elements), _subject(texts)
+                rows += [(host, layout, token, inside, text, subject, xxhash.xxh32_intdigest(f"{page} {n}"))
                          for (token, inside, text), n in seen.items()]
             if rows:
-                host, token, inside, text, n, mark = zip(*rows, strict=True)
-                yield pa.record_batch([pa.array(host, pa.string()), pa.array(token), pa.array(inside),
-                                       pa.array(text), pa.array(n), pa.array(mark)],
-                                      ["host", "token", "inside", "text", "n", "mark"])
-
-    tokens = (pages.select("page_id", "host", "html")
-              .mapInArrow(run, "host string, token long, inside long, text boolean, n long, mark long")
-              .groupBy("host", "token", "inside", "text")
-              .agg(F.sum("mark").alias("vector"), F.count("*").alias("pages")))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    frequent = store(tokens.filter(F.col("pages") >= MIN_PAGES).join(sizes, "host")
-                     .filter(F.col("pages") >= MIN_SHARE * F.col("all_pages")), "tokens")
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
+                    pa.string(), *[pa.int64()] * 3, pa.bool_(), *[pa.int64()] * 2), strict=True)],
+                    ["host", "layout", "token", "inside", "text", "subject", "mark"])
+
+    group = ["host", "layout"]
+    tokens = store(pages.select("page_id", "host", "html")
+                   .mapInArrow(run, "host string, layout long, token long, inside long, text boolean, subject long, mark long")
+                   .withColumn("layout", F.explode(F.array(F.lit(0).cast("long"), "layout")))
+                   .groupBy(*group, "token", "inside", "text")
+                   .agg(F.sum("mark").alias("vector"), F.count("*").alias("pages"),
+                        (F.min("subject") != F.max("subject")).alias("varied"))
+                   .filter(F.col("pages") >= MIN_PAGES), "tokens")
+    # Every page has the page itself as an element.
+    sizes = tokens.filter((F.col("token") == _token("")) & ~F.col("text")).select(*group, F.col("pages").alias("all_pages"))
+    frequent = tokens.join(sizes, group).filter(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
     # A class is valid if it has several tokens; its texts are fixed if their elements nest into the template, too.
-    valid = frequent.groupBy("host", "vector").agg(F.count("*").alias("size")).filter("size > 1").select("host", "vector")
-    members = frequent.join(valid, ["host", "vector"])
-    elements = frequent.filter("NOT text").select("host", F.col("token").alias("inside")).distinct()
-    return members.filter("text").join(elements, ["host", "inside"]).groupBy("host").agg(
-        F.collect_set("token").alias("fixed"))
+    valid = frequent.groupBy(*group, "vector").agg(F.count("*").alias("size")).filter("size > 1").drop("size")
+    elements = frequent.filter("NOT text").select(*group, F.col("token").alias("inside")).distinct()
+    # What always stands beside the same texts is a page that was stored several times, and no template.
+    return (frequent.filter("text AND varied").join(valid, [*group, "vector"]).join(elements, [*group, "inside"])
+            .groupBy("host").agg(F.collect_set("token").alias("fixed")))
+
+
+def _asides(elements: list[Element]) -> list[bool]:
+    """Whether each element lies in a part of the page that its tags or names set apart from the article."""
+    aside = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        aside[i] = e.aside or aside[e.parent]
+    return aside
 
 
 def article(page: str, fixed: set[int]) -> str:
     """The article of one page: the blocks of its slots in page order.
 
-    A page that marks its article has its slots there, and all that they hold
-    counts, even what many articles quote.  Elsewhere texts of the template go.
+    Blocks of nothing but template texts go, wherever they stand; one in which
+    anything varies is a slot and keeps its constant words.  Among the slots that are
+    left, those of a marked article come first, then all that are not set apart.
     """
-    _, texts = parse(page)
-    slots = [t for t in texts if not t.aside]
-    if any(t.article for t in texts):
-        slots = [t for t in slots if t.article]
-    elif fixed:
-        slots = [t for t in slots if not t.text.strip() or _token(t.place, t.text) not in fixed]
+    elements, texts = parse(page)
+    filled = {t.block for t in texts if t.text.strip() and _token(elements[t.element].place, t.text) not in fixed}
+    slots = [t for t in texts if t.block in filled]
+    aside = _asides(elements)
+    slots = [t for t in slots if not aside[t.element]]
+    if any(elements[t.element].article and t.text.strip() for t in slots):
+        slots = [t for t in slots if elements[t.element].article]
     blocks: dict[int, list[str]] = {}
     for t in slots:
         blocks.setdefault(t.block, []).append(t.text)

@@ -246,7 +246,22 @@ def test_page_texts(spark):
     rows += [(20, None, None), (21, "x", ""), (22, "http://one.example", "<p>Only <i>this</i>"), (23, "http://one.example", "plain < text")]
     got = {r.page_id: r.text for r in page_template.extract(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[3] == "Head 3\n\nRead our terms\n\nOne & two 3 <x>\n\nThree four 3"
-    # "Read our terms" stands on every page of a host that marks no article: it belongs to the template.
+    # "Read our terms" stands on every page: it belongs to the template, inside a marked article, too.
+    assert got[3] == "Head 3\n\nOne & two 3 <x>\n\nThree four 3"
     assert got[43] == "Head 3\n\nText 3"
     assert (got[20], got[21], got[22], got[23]) == ("", "", "Only this", "plain < text")
+
+
+def _page_texts(spark, pages):
+    rows = [(i, "http://host.example/a", page) for i, page in enumerate(pages)]
+    found = page_template.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_template_texts_go_from_marked_articles_of_each_layout(spark):
+    # Made-up pages: two layouts of half the host each, and one story stored nine times.
+    news = "<body><main><p>Story {0}</p><div class=line>Tell your friends</div></main></body>"
+    blog = "<body><div class=blog><main><p>Post {0}</p><div class=line>More from us</div></main></div></body>"
+    copy = "<body><div class=special><main><h2>Rare</h2><p>Stored often</p></main></div></body>"
+    got = _page_texts(spark, [p.format(i) for i in range(8) for p in (news, blog)] + [copy] * 9)
+    assert got == [f"{kind} {i}" for i in range(8) for kind in ("Story", "Post")] + ["Rare\n\nStored often"] * 9
