@@ -37,6 +37,8 @@ _WORDS = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr br".split())
+#: Blocks of text, which what directly holds an article is full of.
+_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre".split())
 #: Elements that make up a page's layout, unless they stand inside an article.
 _LAYOUT = frozenset("body div section main article nav header footer aside form".split())
 #: Elements, and words in class, id or role, whose slots are not the article.
@@ -159,11 +161,42 @@ def templates(pages: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_set("token").alias("fixed")))
 
 
-def _asides(elements: list[Element]) -> list[bool]:
-    """Whether each element lies in a part of the page that its tags or names set apart from the article."""
+def _asides(elements: list[Element], slots: list[Text]) -> list[bool]:
+    """Whether each element lies in a part of the page that its tags or names set apart from the article.
+
+    Names of the page's body and of marked articles say nothing about what they
+    hold, and neither do those of an element around the article: around what
+    directly holds the most paragraphs, of the longest marked article if there is one.
+    """
+    never = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        never[i] = never[e.parent] or (not e.article if e.tag == "header" else e.tag in _ASIDE_TAGS and e.tag != "form")
+
+    def up(at: int) -> Iterator[int]:
+        while at:
+            yield at
+            at = elements[at].parent
+
+    lengths, holders, articles = Counter(), Counter(), Counter()
+    for t in slots:
+        if not never[t.element]:
+            lengths[t.element] += len(t.text.strip())
+    for at, length in lengths.items():
+        block = next((i for i in up(at) if elements[i].tag not in _INLINE), 0)
+        holders[elements[block].parent if elements[block].tag in _PARAGRAPHS else block] += length
+    for at, length in holders.items():
+        for i in up(at):
+            articles[i] += length * (elements[i].tag == "article")
+    longest = max(articles, key=articles.__getitem__, default=0)
+    if articles[longest]:
+        holders = {i: n for i, n in holders.items() if longest in up(i)}
+    elif any(n and elements[i].article for i, n in holders.items()):
+        holders = {i: n for i, n in holders.items() if elements[i].article}
+    around = set(up(max(holders, key=holders.__getitem__, default=0)))
     aside = [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
-        aside[i] = e.aside or aside[e.parent]
+        named = e.aside and i not in around and e.tag not in ("html", "body", "main", "article")
+        aside[i] = never[i] or aside[e.parent] or named
     return aside
 
 
@@ -177,7 +210,7 @@ def article(page: str, fixed: set[int]) -> str:
     elements, texts = parse(page)
     filled = {t.block for t in texts if t.text.strip() and _token(elements[t.element].place, t.text) not in fixed}
     slots = [t for t in texts if t.block in filled]
-    aside = _asides(elements)
+    aside = _asides(elements, slots)
     slots = [t for t in slots if not aside[t.element]]
     if any(elements[t.element].article and t.text.strip() for t in slots):
         slots = [t for t in slots if elements[t.element].article]

@@ -265,3 +265,14 @@ def test_template_texts_go_from_marked_articles_of_each_layout(spark):
     copy = "<body><div class=special><main><h2>Rare</h2><p>Stored often</p></main></div></body>"
     got = _page_texts(spark, [p.format(i) for i in range(8) for p in (news, blog)] + [copy] * 9)
     assert got == [f"{kind} {i}" for i in range(8) for kind in ("Story", "Post")] + ["Rare\n\nStored often"] * 9
+
+
+def test_names_around_an_article_do_not_hide_it(spark):
+    body = "<h1>Head</h1><p>The text of the article</p>"
+    pages = [f"<body class=has-sidebar><article>{body}</article></body>",
+             f"<div id=content-with-sidebar><article>{body}</article></div><div class=sidebar>Other</div>",
+             f"<article class='post comments-open'>{body}<div class=comments><p>Nice</p></div></article>",
+             f"<form action=x><nav>Home</nav><div>{body}</div></form>",
+             f"<main><div class=content-share>{body}</div></main>",
+             f"<div class=with-sidebar>{body}</div><div class=ad>Buy</div>"]
+    assert _page_texts(spark, pages) == ["Head\n\nThe text of the article"] * len(pages)
