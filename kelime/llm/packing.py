@@ -1,9 +1,10 @@
 """Packing documents into fixed windows of tokens, neighbours first.
 
-Documents are split into shards as they are stored.  Each shard keeps a BM25
-inverted index of the pieces that do not fill a window of their own; a seed
-piece retrieves its best unused neighbours, which fill up its window.  The
-neighbour that no longer fits is cut, and its rest returns to the index.
+Documents are split into shards of lexically close texts, wherever they are
+stored.  Each shard keeps a BM25 inverted index of the pieces that do not fill a
+window of their own; a seed piece retrieves its best unused neighbours, which
+fill up its window.  The neighbour that no longer fits is cut, and its rest
+returns to the index.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kelime.llm.tables import let, words_of
+
 WINDOW = 1024
 #: Documents that a shard's index holds at a time.
 SHARD = 2048
@@ -151,6 +154,10 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW) -> DataFrame
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
                                       [c.split()[0] for c in SCHEMA.split(", ")])
 
-    # Each task indexes the documents that it reads, so no text moves between machines.
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(run, SCHEMA))
+    text = F.coalesce("text", F.lit(""))
+    # Smallest and largest word hash: texts with many words in common often agree on them.
+    keys = let(F.transform(words_of(text), lambda word: F.xxhash64(word)),
+               lambda h: F.struct(F.array_min(h).alias("low"), F.array_max(h).alias("high")))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), keys.alias("near"))
+            .repartitionByRange("near", "doc_id").sortWithinPartitions("near", "doc_id")
+            .select("doc_id", "text").mapInArrow(run, SCHEMA))

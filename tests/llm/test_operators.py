@@ -276,3 +276,15 @@ def test_names_around_an_article_do_not_hide_it(spark):
              f"<main><div class=content-share>{body}</div></main>",
              f"<div class=with-sidebar>{body}</div><div class=ad>Buy</div>"]
     assert _page_texts(spark, pages) == ["Head\n\nThe text of the article"] * len(pages)
+
+
+def test_packing_finds_neighbours_stored_far_apart(spark):
+    # Made-up pairs of texts with nine tenths of their words in common, the halves in different partitions.
+    rng = random.Random(2)
+    pairs = [_words(rng, 60, 10**6) for _ in range(3000)]
+    rows = [(i, " ".join(rng.sample(own, 57))) for i, own in enumerate(pairs + pairs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    windows: dict[int, set[int]] = {}
+    for r in packing.pack(docs, os.environ["TOKENIZER_DIR"]).collect():
+        windows.setdefault(r.doc_id, set()).add(r.sequence_id)
+    assert np.mean([bool(windows[i] & windows[i + 3000]) for i in range(3000)]) > 0.8
