@@ -12,11 +12,9 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
-from heapq import nlargest, nsmallest
 from itertools import chain
-from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +26,6 @@ from kelime.llm.tables import let, words_of
 WINDOW = 1024
 #: Documents that a shard's index holds at a time.
 SHARD = 2048
-#: A seed is looked up by its rarest terms.
-QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,28 +62,34 @@ class Index:
     """BM25 inverted index over the unused pieces of one shard."""
 
     def __init__(self, texts: list[str]):
-        self.counts = [Counter(t.split()) for t in texts]
-        lengths = np.array([c.total() for c in self.counts], float)
-        self.norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(texts) else 1.0))
-        self.n, self.found_in = len(texts), Counter(chain.from_iterable(self.counts))
-        self.postings: dict[str, list[int]] = defaultdict(list)
+        counts = [Counter(t.split()) for t in texts]
+        lengths = np.array([c.total() for c in counts], float)
+        norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(texts) else 1.0))
+        found_in = Counter(chain.from_iterable(counts))
+        number = {term: i for i, term in enumerate(found_in)}
+        holders = np.fromiter(found_in.values(), np.int64, len(found_in))
+        # All (piece, term) pairs, by piece for the queries and by term for the postings.
+        terms = np.fromiter((number[t] for c in counts for t in c), np.int64)
+        tf = np.fromiter(chain.from_iterable(c.values() for c in counts), float)
+        pieces = np.repeat(np.arange(len(texts)), [len(c) for c in counts])
+        rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
+        weights = rarity[terms] * tf * (K1 + 1) / (tf + norm[pieces])
+        by_term, ends = np.argsort(terms, kind="stable"), np.cumsum(holders)[:-1]
+        self.postings = np.split(pieces[by_term], ends)
+        self.weights = np.split(weights[by_term], ends)
         # A term of one piece retrieves nothing.
-        self.shared = [[t for t in c if self.found_in[t] > 1] for c in self.counts]
-        for at, terms in enumerate(self.shared):
-            for term in terms:
-                self.postings[term].append(at)
+        shared = holders[terms] > 1
+        self.terms = np.split(terms[shared], np.searchsorted(pieces[shared], np.arange(1, len(texts))))
 
     def neighbours(self, seed: int, unused: np.ndarray) -> list[int]:
-        """Unused pieces that share the seed's rarest terms, best first."""
-        scores: dict[int, float] = defaultdict(float)
-        for term in nsmallest(QUERY_TERMS, self.shared[seed], key=self.found_in.__getitem__):
-            holders = self.postings[term]
-            rarity = log1p((self.n - len(holders) + 0.5) / (len(holders) + 0.5))
-            for at in holders:
-                if unused[at]:
-                    tf = self.counts[at][term]
-                    scores[at] += rarity * tf * (K1 + 1) / (tf + self.norm[at])
-        return nlargest(16, scores, key=lambda at: (scores[at], -at))
+        """All unused pieces that share a term with the seed, best first."""
+        terms = self.terms[seed].tolist()
+        if not terms:
+            return []
+        scores = np.bincount(np.concatenate([self.postings[t] for t in terms]),
+                             np.concatenate([self.weights[t] for t in terms]), len(unused))
+        found = np.flatnonzero((scores > 0) & unused)
+        return found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 def pack_shard(ids: list[np.ndarray], texts: list[str], window: int) -> Iterator[list[tuple[int, int, int]]]:

@@ -288,3 +288,15 @@ def test_packing_finds_neighbours_stored_far_apart(spark):
     for r in packing.pack(docs, os.environ["TOKENIZER_DIR"]).collect():
         windows.setdefault(r.doc_id, set()).add(r.sequence_id)
     assert np.mean([bool(windows[i] & windows[i + 3000]) for i in range(3000)]) > 0.8
+
+
+def test_windows_of_short_texts_hold_only_neighbours():
+    # Made-up texts of 20 tokens on five topics, 50 to a window, stored in turns; every text has common words, too.
+    rng = random.Random(9)
+    texts = [" ".join([f"common{i}" for i in range(12)] + rng.sample([f"t{at % 5}x{i}" for i in range(12)], 8))
+             for at in range(500)]
+    for window in packing.pack_shard([np.zeros(20, "<u4")] * 500, texts, 1000):
+        assert len({at % 5 for at, _, _ in window}) == 1
+    # The seed's common words find neighbours as well as its rare ones.
+    index = packing.Index(["a b " + " ".join(f"r{i}" for i in range(20)), *(f"r{i}" for i in range(20)), "x", "a b"])
+    assert set(index.neighbours(0, np.ones(23, bool))) == {*range(21), 22}
