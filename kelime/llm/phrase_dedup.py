@@ -3,8 +3,10 @@
 Every window of 20 words that also starts earlier in the corpus is removed.
 Copies of whole pieces are recognised by their folded hashes (``recurrence``).
 At the edges of copied passages the recurring phrases are confirmed word for
-word, compiled into Aho-Corasick automata, one for each shard, and all pieces of
-the shard stream through its automaton, which locates every occurrence.
+word, compiled into Aho-Corasick automata, one for each shard, and all pieces that can
+hold a phrase of the shard stream through its automaton, which locates every
+occurrence.  The phrases around one anchor are dealt to several shards if there
+are many, so neither a shard nor the work for a piece grows with the corpus.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,8 @@ from kelime.llm.tables import store
 
 WINDOW = 20
 ANCHOR = 7
+#: Different pieces around one anchor for each shard of its phrases; a piece has 14 phrases at most.
+SHARD_PIECES = 16
 _WORD = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 
 
@@ -39,14 +44,33 @@ def words(text: bytes) -> Units:
 SCHEME = Scheme(words, WINDOW, ANCHOR)
 
 
+def _windows(piece: str, pieces: int) -> list[tuple[int, str]]:
+    """The (shard, phrase) of each window of a piece whose anchor has so many ``pieces``."""
+    parts, shards = piece.split(" "), -(-pieces // SHARD_PIECES)
+    phrases = [" ".join(parts[i:i + WINDOW]) for i in range(len(parts) - WINDOW + 1)]
+    return [(xxhash.xxh32_intdigest(p) % shards if shards > 1 else 0, p) for p in phrases]
+
+
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of every piece, with its place."""
+    """Every window of every piece, with its shard and place."""
+    for batch in batches:
+        rows = [(h, shard, phrase, doc, start + i)
+                for h, pieces, doc, start, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                for i, (shard, phrase) in enumerate(_windows(piece, pieces))]
+        if rows:
+            yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)],
+                                  ["h", "shard", "phrase", "doc_id", "start"])
+
+
+def _visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every piece once for each shard that its windows belong to."""
     for batch in batches:
-        rows = [(h, " ".join(parts[i:i + WINDOW]), doc, start + i)
-                for h, doc, start, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                for parts in [piece.split(" ")] for i in range(len(parts) - WINDOW + 1)]
+        rows = [(h, shard, doc, start, piece)
+                for h, pieces, doc, start, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                for shard in ({s for s, _ in _windows(piece, pieces)} if pieces > SHARD_PIECES else {0})]
         if rows:
-            yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["h", "phrase", "doc_id", "start"])
+            yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)],
+                                  ["h", "shard", "doc_id", "start", "piece"])
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,11 +98,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = (found.occurrences.join(found.folded.select("h", "g", "first"), ["h", "g"])
               .filter("doc_id != first.doc_id OR start != first.start")
               .select("doc_id", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end")))
-    edges = found.contested.select("h", "doc_id", "start", F.col("piece").cast("string").alias("piece"))
-    confirmed = (edges.mapInArrow(_phrases, "h long, phrase string, doc_id long, start long")
-                 .groupBy("h", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-                 .filter("n > 1").groupBy("h").agg(F.collect_list(F.struct("phrase", "first.*")).alias("phrases")))
-    located = (edges.join(store(confirmed, "phrases"), "h").select("doc_id", "start", "piece", "phrases")
+    edges = found.contested.select("h", "pieces", "doc_id", "start", F.col("piece").cast("string").alias("piece"))
+    confirmed = (edges.mapInArrow(_phrases, "h long, shard long, phrase string, doc_id long, start long")
+                 .groupBy("h", "shard", "phrase").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+                 .filter("n > 1").groupBy("h", "shard").agg(F.collect_list(F.struct("phrase", "first.*")).alias("phrases")))
+    located = (edges.mapInArrow(_visits, "h long, shard long, doc_id long, start long, piece string")
+               .join(store(confirmed, "phrases"), ["h", "shard"]).select("doc_id", "start", "piece", "phrases")
                .mapInArrow(_locate, "doc_id long, start long, end long"))
     return copies.union(located)
 

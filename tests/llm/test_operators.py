@@ -300,3 +300,22 @@ def test_windows_of_short_texts_hold_only_neighbours():
     # The seed's common words find neighbours as well as its rare ones.
     index = packing.Index(["a b " + " ".join(f"r{i}" for i in range(20)), *(f"r{i}" for i in range(20)), "x", "a b"])
     assert set(index.neighbours(0, np.ones(23, bool))) == {*range(21), 22}
+
+
+def test_phrases_of_a_crowded_anchor_are_dealt_to_bounded_shards(spark, monkeypatch):
+    # Made-up families of two texts that differ at the end, all around one passage of 12 words.
+    rng, passage = random.Random(7), [f"p{i}" for i in range(12)]
+    rows = [" ".join([*before, *passage, *after, f"end{copy}", *_words(rng, 30)])
+            for before, after in ((_words(rng, 20), _words(rng, 6)) for _ in range(300)) for copy in range(2)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    sizes, store = [], phrase_dedup.store
+
+    def watched(df, name):
+        kept = store(df, name)
+        if name == "phrases":
+            sizes.extend(len(r.phrases) for r in kept.collect())
+        return kept
+    monkeypatch.setattr(phrase_dedup, "store", watched)
+    got = {r.row.doc_id: r.kept.n_removed for r in phrase_dedup.remove_repeats(docs).collect()}
+    assert got == {i: 38 * (i % 2) for i in range(600)}
+    assert sum(sizes) > 1000 and max(sizes) < 20 * phrase_dedup.SHARD_PIECES
