@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from kelime.llm import (hash_forest, language_id, mixing, packing, page_template, phrase_dedup, quality_rules,
                         quality_score, simhash, suffix_dedup)
 
@@ -319,3 +320,19 @@ def test_phrases_of_a_crowded_anchor_are_dealt_to_bounded_shards(spark, monkeypa
     got = {r.row.doc_id: r.kept.n_removed for r in phrase_dedup.remove_repeats(docs).collect()}
     assert got == {i: 38 * (i % 2) for i in range(600)}
     assert sum(sizes) > 1000 and max(sizes) < 20 * phrase_dedup.SHARD_PIECES
+
+
+def test_pipeline_keeps_texts_without_an_id_of_their_own(spark, tmp_path):
+    # Made-up texts: rows 0 to 2 share an id, rows 3 and 4 have none, and row 5 is a copy of row 0.
+    rng = random.Random(12)
+    texts = [" ".join(_words(rng, 80)) for _ in range(12)]
+    texts[5] = texts[0]
+    ids = [7, 7, 7, None, None, *range(20, 27)]
+    spark.createDataFrame([(i, t, "s") for i, t in zip(ids, texts, strict=True)],
+                          "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_one_of_each, corpus_pipeline.cut_repeats):
+        docs = stage(spark, docs, str(tmp_path))
+    assert Counter(r.text for r in docs.collect()) == Counter(set(texts))
+    assert {r.doc_id for r in corpus_pipeline.pack_windows(spark, docs, str(tmp_path)).collect()} >= {7, None, 26}
