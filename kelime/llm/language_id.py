@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kelime.operators.ranking import top_k_per_group
+
 #: Bound of the training sample: texts per language, and what a text adds to the dictionary.
 SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 2_000
@@ -39,14 +41,13 @@ def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     The sample is the same whatever the order of the rows.  Null texts and
     languages, and texts without letters, teach nothing.
     """
+    sample = F.substr("text", F.lit(1), F.lit(SAMPLE_CHARS))
     known = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select(
-        "lang", F.xxhash64("text").alias("h"), F.substr("text", F.lit(1), F.lit(SAMPLE_CHARS)).alias("text"))
-    # Keeping the smallest hashes on both sides of the shuffle bounds what a frequent language sends.
-    known.createOrReplaceTempView("_language_samples")
-    rows = known.sparkSession.sql(f"""
-        SELECT lang, h, text FROM (
-            SELECT *, row_number() OVER (PARTITION BY lang ORDER BY h, text) AS n FROM _language_samples)
-        WHERE n <= {SAMPLE_TEXTS}""").collect()
+        "lang", F.xxhash64(sample).alias("h"), sample.alias("text"))
+    # Copies count once: the smallest different hashes are chosen first, and their texts fetched afterwards.
+    chosen = top_k_per_group(known.select("lang", "h").distinct(), ["lang"], [F.col("h")], SAMPLE_TEXTS)
+    rows = (known.join(F.broadcast(chosen.select("lang", "h")), ["lang", "h"])
+            .groupBy("lang", "h").agg(F.min("text").alias("text")).collect())
     texts: dict[str, list[bytes]] = {}
     for row in sorted(rows):
         texts.setdefault(row.lang, []).append(folded(row.text))

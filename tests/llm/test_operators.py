@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kelime.llm import (hash_forest, language_id, mixing, packing, page_template, phrase_dedup, quality_rules,
@@ -336,3 +337,12 @@ def test_pipeline_keeps_texts_without_an_id_of_their_own(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     assert Counter(r.text for r in docs.collect()) == Counter(set(texts))
     assert {r.doc_id for r in corpus_pipeline.pack_windows(spark, docs, str(tmp_path)).collect()} >= {7, None, 26}
+
+
+def test_copies_of_a_text_take_one_place_in_a_dictionary(spark):
+    # Made-up texts; one of them is there 200 times and has the smallest hash of all.
+    texts = [f"text {chr(97 + i % 26)}{chr(97 + i // 26)} sample" for i in range(50)]
+    known = spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string")
+    first = known.orderBy(F.xxhash64("text")).first().text
+    found = language_id.dictionaries(known.union(spark.createDataFrame([(first, "xx")] * 200, known.schema)))
+    assert found == language_id.dictionaries(known) and found["xx"].count(b"sample") == 50
