@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelime.llm import (
+    ball_tree,
     hash_forest,
+    importance,
     language_id,
     mixing,
     packing,
@@ -87,3 +89,14 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove 400-byte strings that also start elsewhere from all documents."""
     found = suffix_dedup.remove_repeats(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ball_tree.rank(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the twentieth of all documents that is likeliest to be benchmark text."""
+    drawn = importance.draw(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
