@@ -20,7 +20,9 @@ from kelime.llm import (
     quality_score,
     simhash,
     suffix_dedup,
+    web_archives,
 )
+from kelime.session import scratch_path
 from kelime.sources.tables import table
 
 
@@ -100,3 +102,10 @@ def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw the twentieth of all documents that is likeliest to be benchmark text."""
     drawn = importance.draw(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all web pages into archive packages, copies as references, and list the records read back."""
+    pages = web_archives.mark_revisits(table(spark, tables_dir, "pages"))
+    packages = web_archives.write_packages(pages, scratch_path(spark, "archives"))
+    return web_archives.read_packages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
