@@ -272,8 +272,8 @@ def vectors_text_roundtrip(spark, tables_dir, path: str | None = None):
 
 
 def vectors_binary_roundtrip(spark, tables_dir, path: str | None = None):
-    """Export the vector table as binary float32 shards and load them back."""
-    path = path or output_path(spark, "vectors-bin")
+    """Export the vector table as one binary float32 file and load it back."""
+    path = path or f"{output_path(spark, 'vectors')}.bin"
     VF.write_vectors_binary(_vectors(spark, tables_dir), path)
     return VF.read_vectors_binary(spark, path)
 

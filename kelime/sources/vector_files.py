@@ -1,32 +1,35 @@
 """Word-vector exchange files, as text and as raw float32 records.
 
-Both layouts start with an ASCII header ``V D`` and list one word per
-record in rank order, so ``word_id`` is a record's position.  Tables are
-written as rank-ordered shards with the header in the first shard:
-concatenating the shards in name order gives one standard file.  Parquet
-remains the storage format inside the library; these files are for
-exchanging models with other tools.
-
-The binary layout is written and read by a Python data source: one task
-per shard, records parsed with NumPy.  Binary values may contain newline
-and space bytes, so records are cut by length, never by a line reader.
+Both layouts start with an ASCII header ``V D`` and list one word per record in
+rank order, so ``word_id`` is a record's position.  Text is written as
+rank-ordered shards with the header in the first: joined in name order they are
+one standard file.  A binary model is one standard file.  Parquet remains the
+storage format inside the library; these files are for exchanging models with
+other tools.
+
+Binary values may hold newline and space bytes, so where a record begins is only
+known from the one before.  One task therefore steps through the file once, from
+word to word, and notes where ranges of whole records begin; the records
+themselves are read by many tasks.
 """
 
 from __future__ import annotations
 
-import os
-import struct
+import uuid
+from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter,
-                                    InputPartition, WriterCommitMessage)
 
-from kelime.operators.ranking import global_index
+from kelime.session import freeze
 from kelime.sources.lines import read_lines_in_order, write_ordered_text
+from kelime.sources.storage import resolve
 
-BINARY_FORMAT = "kelime_binvec"
+#: Bytes of a binary file that a task reads at a time.
+RANGE = 16 << 20
 
 
 # --------------------------------------------------------------- text layout
@@ -63,137 +66,97 @@ def read_vectors_text(spark: SparkSession, path: str, keep_last: bool = True) ->
 
 # --------------------------------------------------------------- binary layout
 
-def _encode_records(words, vectors, dim: int) -> bytes:
-    out = bytearray()
-    for w, v in zip(words, vectors):
-        arr = np.asarray(v, dtype="<f4")
-        if arr.size != dim:
-            raise ValueError(f"vector of {w!r} has {arr.size} values, expected {dim}")
-        out += w.encode("utf-8") + b" " + arr.tobytes() + b"\n"
-    return bytes(out)
-
-
-class _ShardCommit(WriterCommitMessage):
-    def __init__(self, shard: str, rows: int):
-        self.shard = shard
-        self.rows = rows
-
-
-class _BinaryWriter(DataSourceWriter):
-    def __init__(self, options):
-        self.path = options["path"]
-        self.count = int(options["count"])
-        self.dim = int(options["dim"])
-
-    def write(self, iterator):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        os.makedirs(self.path, exist_ok=True)
-        shard = os.path.join(self.path, f"part-{pid:05d}.bin")
-        words, vecs = [], []
-        n = 0
-        with open(shard, "wb") as fh:
-            if pid == 0:
-                fh.write(f"{self.count} {self.dim}\n".encode("ascii"))
-            for row in iterator:
-                words.append(row["word"])
-                vecs.append(row["vector"])
-                if len(words) >= 4096:
-                    fh.write(_encode_records(words, vecs, self.dim))
-                    n += len(words)
-                    words, vecs = [], []
-            if words:
-                fh.write(_encode_records(words, vecs, self.dim))
-                n += len(words)
-        return _ShardCommit(shard, n)
-
-
-class _Shard(InputPartition):
-    def __init__(self, index: int, path: str, dim: int, has_header: bool):
-        super().__init__(index)
-        self.path = path
-        self.dim = dim
-        self.has_header = has_header
-
-
-def _parse_shard(data: bytes, dim: int, has_header: bool):
-    pos = 0
-    if has_header:
-        pos = data.index(b"\n") + 1
-    width = 4 * dim
-    n = len(data)
-    while pos < n:
-        while pos < n and data[pos] in (0x0A, 0x0D):
-            pos += 1
-        if pos >= n:
-            break
-        sp = data.index(b" ", pos)
-        word = data[pos:sp].decode("utf-8")
-        start = sp + 1
-        vec = np.frombuffer(data, dtype="<f4", count=dim, offset=start)
-        pos = start + width
-        if pos < n and data[pos] == 0x0A:
-            pos += 1
-        yield word, vec
-
-
-class _BinaryReader(DataSourceReader):
-    def __init__(self, options):
-        self.path = options["path"]
-
-    def partitions(self):
-        names = sorted(f for f in os.listdir(self.path) if f.endswith(".bin"))
-        if not names:
-            return []
-        with open(os.path.join(self.path, names[0]), "rb") as fh:
-            header = fh.readline().decode("ascii").split()
-        dim = int(header[1])
-        return [_Shard(i, os.path.join(self.path, name), dim, i == 0) for i, name in enumerate(names)]
-
-    def read(self, partition: _Shard):
-        with open(partition.path, "rb") as fh:
-            data = fh.read()
-        for pos, (word, vec) in enumerate(_parse_shard(data, partition.dim, partition.has_header)):
-            yield (partition.value, pos, word, [float(x) for x in vec])
-
-
-class BinaryVectorSource(DataSource):
-    """Data source for rank-ordered shards of raw little-endian float32 vectors."""
-
-    @classmethod
-    def name(cls):
-        return BINARY_FORMAT
-
-    def schema(self):
-        return "shard int, pos long, word string, vector array<float>"
-
-    def reader(self, schema):
-        return _BinaryReader(self.options)
-
-    def writer(self, schema, overwrite):
-        return _BinaryWriter(self.options)
-
-
-def _register(spark: SparkSession) -> None:
-    spark.dataSource.register(BinaryVectorSource)
-
-
-def write_vectors_binary(vectors: DataFrame, path: str, num_shards: int | None = None) -> None:
-    """Write ``(word_id, word, vector)`` as rank-ordered binary shards."""
-    spark = vectors.sparkSession
-    _register(spark)
-    stats = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("d")).first()
-    n = num_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (vectors.select("word_id", "word", "vector")
-               .repartitionByRange(n, "word_id").sortWithinPartitions("word_id"))
-    (ordered.write.format(BINARY_FORMAT).mode("append")
-     .option("path", path).option("count", str(stats["n"])).option("dim", str(stats["d"] or 0))
-     .save())
+def write_vectors_binary(vectors: DataFrame, path: str) -> None:
+    """Write ``(word_id, word, vector)`` to one binary file, which replaces an earlier one when it is complete."""
+    n, dim, least = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0)), F.min(F.size("vector"))).first()
+    system, name = resolve(path)
+    if not n:
+        with system.open_output_stream(name) as out:
+            out.write(b"0 0\n")
+        return
+    if dim != least:
+        raise ValueError(f"vectors have from {least} to {dim} values")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, name = resolve(path)
+        system.create_dir(name.rsplit("/", 1)[0])
+        # A task that is run again writes a file of its own.
+        part = f"{name}.{uuid.uuid4().hex}.part"
+        with system.open_output_stream(part) as out:
+            out.write(f"{n} {dim}\n".encode("ascii"))
+            for batch in batches:
+                values = np.asarray(batch.column(1).flatten(), "<f4").reshape(-1, dim)
+                for word, row in zip(batch.column(0).to_pylist(), values, strict=True):
+                    if " " in word or "\n" in word:
+                        raise ValueError(f"a word of a binary file can't hold a space or a line break: {word!r}")
+                    out.write(word.encode() + b" " + row.tobytes() + b"\n")
+        yield pa.record_batch([pa.array([part])], ["part"])
+
+    # One file has one writer; its rows are sorted on disk and pass through as a stream.
+    rows = vectors.select("word_id", "word", "vector").repartition(1).sortWithinPartitions("word_id").select("word", "vector")
+    system.move(rows.mapInArrow(write, "part string").first()[0], name)
+
+
+def record_ranges(file: BinaryIO, size: int) -> Iterator[tuple[int, int, int, int]]:
+    """(first word_id, records, start, end) of ranges of whole records, about ``size`` bytes each.
+
+    Raises an error if the file ends before its last record.
+    """
+    header = b""
+    while not header.endswith(b"\n"):
+        if not (byte := file.read(1)):
+            raise ValueError("the vector file ends inside its header")
+        header += byte
+    n, dim = map(int, header.split())
+    # ``data`` holds the file from byte ``base`` on, and the next record begins at ``at``.
+    data, base, at, first, start = b"", len(header), len(header), 0, len(header)
+    for word_id in range(n):
+        if at - start >= size:
+            yield first, word_id - first, start, at
+            first, start = word_id, at
+        while (blank := data.find(b" ", at - base)) < 0 or blank + 1 + 4 * dim > len(data):
+            more = file.read(RANGE)
+            if not more:
+                raise ValueError(f"the vector file ends in record {word_id} of {n}")
+            data, base = data[at - base:] + more, at
+        at = base + blank + 1 + 4 * dim
+        # The newline after a record belongs to it; some writers leave it out.
+        if at - base == len(data):
+            data, base = file.read(RANGE), at
+        at += data[at - base:at - base + 1] == b"\n"
+    if n:
+        yield first, n - first, start, at
 
 
 def read_vectors_binary(spark: SparkSession, path: str) -> DataFrame:
-    """``(word_id, word, vector)`` from binary shards; word_id is the record position."""
-    _register(spark)
-    raw = spark.read.format(BINARY_FORMAT).option("path", path).load()
-    indexed = global_index(raw, [F.asc("shard"), F.asc("pos")], name="word_id")
-    return indexed.select("word_id", "word", "vector")
+    """``(word_id, word, vector)`` of every record of a binary vector file; word_id is its position."""
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, name = resolve(path)
+        for batch in batches:
+            for _ in range(batch.num_rows):
+                with system.open_input_stream(name) as file:
+                    found = list(record_ranges(file, RANGE))
+                if found:
+                    yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found, strict=True)],
+                                          ["first", "records", "start", "end"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, name = resolve(path)
+        with system.open_input_file(name) as file:
+            dim = int(file.read(64).split(b"\n", 1)[0].split()[1])
+            for batch in batches:
+                for first, records, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    data = file.read_at(end - start, start)
+                    words, values, at = [], np.empty((records, dim), "<f4"), 0
+                    for row in range(records):
+                        blank = data.index(b" ", at)
+                        words.append(data[at:blank].decode())
+                        values[row] = np.frombuffer(data, "<f4", dim, blank + 1)
+                        at = blank + 1 + 4 * dim
+                        at += data[at:at + 1] == b"\n"
+                    vectors = pa.ListArray.from_arrays(np.arange(0, records * dim + 1, dim or 1, np.int32)[:records + 1], values.ravel())
+                    yield pa.record_batch([pa.array(np.arange(first, first + records)), pa.array(words), vectors],
+                                          ["word_id", "word", "vector"])
+
+    ranges = freeze(spark.range(1, numPartitions=1).mapInArrow(locate, "first long, records long, start long, end long"))
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, "word_id long, word string, vector array<float>")

@@ -1,8 +1,10 @@
-"""Vector exchange files: bit-exact binary round trip, text round trip keeping the last copy."""
+"""Vector exchange files: bit-exact binary files, text round trip keeping the last copy."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from kelime.sources import vector_files as VF
 
@@ -17,14 +19,42 @@ def _table(spark):
     return spark.createDataFrame(rows, "word_id long, word string, vector array<float>"), words, vals
 
 
-def test_binary_round_trip_is_bit_exact(spark, tmp_path):
+@pytest.mark.parametrize("size", [1, 40, 1 << 24])
+def test_binary_file_is_read_alike_however_it_is_divided(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(VF, "RANGE", size)
     df, words, vals = _table(spark)
-    path = str(tmp_path / "bin")
-    VF.write_vectors_binary(df, path, num_shards=2)
+    path = str(tmp_path / "model.bin")
+    VF.write_vectors_binary(df.limit(1), path)
+    VF.write_vectors_binary(df.repartition(3), path)
+    assert [f.name for f in tmp_path.glob("model*")] == ["model.bin"]
+    assert (tmp_path / "model.bin").read_bytes() == b"5 3\n" + b"".join(
+        w.encode() + b" " + v.tobytes() + b"\n" for w, v in zip(words, vals, strict=True))
     back = VF.read_vectors_binary(spark, path).orderBy("word_id").collect()
-    assert [r["word"] for r in back] == words
-    got = np.array([r["vector"] for r in back], dtype=np.float32)
-    assert got.tobytes() == vals.tobytes()
+    assert [(r["word_id"], r["word"]) for r in back] == list(enumerate(words))
+    assert np.array([r["vector"] for r in back], dtype=np.float32).tobytes() == vals.tobytes()
+
+
+def test_cut_off_binary_files_are_rejected(spark, tmp_path):
+    df, _, _ = _table(spark)
+    path = tmp_path / "model.bin"
+    VF.write_vectors_binary(df, str(path))
+    whole = path.read_bytes()
+    # Cut inside the last values, before the last record, inside a word and inside the header.
+    for cut in (2, 15, 18, len(whole) - 2):
+        path.write_bytes(whole[:-cut])
+        with pytest.raises(Exception, match="the vector file ends"):
+            VF.read_vectors_binary(spark, str(path)).collect()
+    path.write_bytes(whole[:-1])  # only the last newline is missing
+    assert VF.read_vectors_binary(spark, str(path)).count() == 5
+
+
+def test_binary_files_of_no_words_and_of_words_that_do_not_fit(spark, tmp_path):
+    df, _, _ = _table(spark)
+    path = str(tmp_path / "model.bin")
+    VF.write_vectors_binary(df.limit(0), path)
+    assert VF.read_vectors_binary(spark, path).collect() == []
+    with pytest.raises(Exception, match="can't hold a space"):
+        VF.write_vectors_binary(df.withColumn("word", F.lit("a b")), path)
 
 
 def test_text_round_trip_keeps_last_copy(spark, tmp_path):
