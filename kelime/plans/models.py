@@ -13,8 +13,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, StopWordsRemover,
-                                StringIndexer, Tokenizer)
+from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, RegexTokenizer,
+                                StopWordsRemover, StringIndexer, Tokenizer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from kelime.functions import text as T
 from kelime.operators import metrics as M
 from kelime.operators import vocab as V
-from kelime.session import checkpoint_root, output_path, path_exists
+from kelime.operators.labels import key_split
+from kelime.session import checkpoint_root, freeze, output_path, path_exists
 from kelime.sources import articles as A
 from kelime.sources.tables import table
 
@@ -76,13 +77,19 @@ def train_eval_svm(spark, tables_dir, max_iter: int = 100):
     return out.select("doc_key", "label", "prediction", vector_to_array("rawPrediction").alias("margins"))
 
 
-def _forest_pipeline(seed: int = SEED) -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol="category", outputCol="label", stringOrderType="frequencyDesc",
-                      handleInvalid="skip"),
-        Tokenizer(inputCol="text", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=ALL_TERMS),
-        RandomForestClassifier(numTrees=20, maxDepth=5, impurity="gini", seed=seed)])
+def category_classifiers(seed: int = SEED) -> dict[str, Pipeline]:
+    """Unfitted classifiers by name; each learns ``category`` from ``content``, the file as it was."""
+    index = StringIndexer(inputCol="category", outputCol="label", stringOrderType="frequencyDesc", handleInvalid="skip")
+    hashed = [RegexTokenizer(inputCol="content", outputCol="words", pattern="[ \\t\\n\\r\\f]+"),
+              HashingTF(inputCol="words", outputCol="features", numFeatures=5000)]
+    return {
+        "forest": Pipeline(stages=[
+            index, Tokenizer(inputCol="content", outputCol="words"),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=ALL_TERMS),
+            RandomForestClassifier(numTrees=20, maxDepth=5, impurity="gini", seed=seed)]),
+        "logreg": Pipeline(stages=[index, *hashed, LogisticRegression(maxIter=20, regParam=0.01, family="multinomial")]),
+        "svm": Pipeline(stages=[index, *hashed, OneVsRest(classifier=LinearSVC(maxIter=100, regParam=0.0), parallelism=5)]),
+    }
 
 
 def _scoring_model(model: PipelineModel) -> PipelineModel:
@@ -99,24 +106,30 @@ def _scoring_model(model: PipelineModel) -> PipelineModel:
 def train_eval_random_forest(spark, tables_dir, report_path: str | None = None):
     """Random forest on fitted-vocabulary counts; labels indexed by frequency."""
     train, test = _split(spark, tables_dir)
-    model = _forest_pipeline().fit(train.drop("label"))
+    model = category_classifiers()["forest"].fit(train.drop("label"))
     preds = model.transform(test.drop("label")).select("doc_key", "category", "label", "prediction")
     report_metrics(preds, report_path or output_path(spark, "forest-report"))
     return preds
 
 
-def default_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Stable location of the category model trained from ``tables_dir``."""
+def default_model_path(spark: SparkSession, tables_dir: str, kind: str = "forest") -> str:
+    """Stable location of the category model of a kind trained from ``tables_dir``."""
     base = spark.conf.get("kelime.output.dir", None) or checkpoint_root(spark)
     tag = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
-    return f"{base.rstrip('/')}/models/category-forest-{tag}"
+    return f"{base.rstrip('/')}/models/category-{kind}-{tag}"
+
+
+def save_classifier(name: str, docs: DataFrame, path: str) -> PipelineModel:
+    """Fit a classifier on ``docs`` (category, content) and save it for ``predict_text``, overwriting."""
+    fitted = category_classifiers()[name].fit(docs.select("category", "content"))
+    _scoring_model(fitted).write().overwrite().save(path)
+    return fitted
 
 
 def train_forest_model(spark, tables_dir, path: str | None = None):
     """Train the forest on all valid top-folder articles and save it, overwriting."""
     docs = A.valid_top_articles(_files(spark, tables_dir))
-    fitted = _forest_pipeline().fit(docs.drop("label"))
-    _scoring_model(fitted).write().overwrite().save(path or default_model_path(spark, tables_dir))
+    fitted = save_classifier("forest", docs, path or default_model_path(spark, tables_dir))
     labels = fitted.stages[0].labels
     index = spark.createDataFrame([(float(i), c) for i, c in enumerate(labels)], "label double, category string")
     counts = docs.groupBy("category").agg(F.count(F.lit(1)).alias("n_train"))
@@ -128,8 +141,8 @@ def load_category_model(path: str) -> PipelineModel:
 
 
 def predict_text(model: PipelineModel, docs: DataFrame, key: str = "path") -> DataFrame:
-    """``(key, category)`` predicted by a stored category model."""
-    return model.transform(docs.select(key, "text")).select(key, F.col("predicted_category").alias("category"))
+    """``(key, category)`` predicted from ``content`` by a stored category model; ``docs`` may be a stream."""
+    return model.transform(docs.select(key, "content")).select(key, F.col("predicted_category").alias("category"))
 
 
 def predict_categories(spark, tables_dir, path: str | None = None):
@@ -146,8 +159,40 @@ def predict_categories(spark, tables_dir, path: str | None = None):
     name = A.file_name_of()
     picked = (files.select("path", "file_id", "landed_at", "content")
               .filter(F.col("path").endswith(".txt") & ~name.contains("file_list")))
-    docs = A.latest_per_path(picked).select("path", F.col("content").alias("text"))
-    return predict_text(model, docs)
+    return predict_text(model, A.latest_per_path(picked))
+
+
+def train_logreg_model(spark, tables_dir, path: str) -> None:
+    """Fit the logistic regression on the training articles and save it, overwriting."""
+    save_classifier("logreg", _split(spark, tables_dir)[0], path)
+
+
+def select_category_model(spark, tables_dir, path: str | None = None, report_path: str | None = None):
+    """Compare the classifiers on the same held-out quarter of the articles, and save the best for later use.
+
+    One row a model with its weighted figures; the most accurate one is
+    ``chosen``, fitted again on all articles and saved.  Confusion counts and
+    figures by category are written to ``report_path``.
+    """
+    docs = freeze(A.valid_top_articles(_files(spark, tables_dir)).select(
+        "path", "category", "label", "content", key_split("path", SEED).alias("split")))
+    train, test = docs.filter("split = 'train'"), docs.filter("split = 'test'")
+    scored = None
+    for name, pipeline in category_classifiers().items():
+        model = _scoring_model(pipeline.fit(train.select("category", "content")))
+        preds = model.transform(test.select(F.col("label").alias("truth"), "content")).select(
+            F.lit(name).alias("model"), F.col("truth").alias("label"), A.category_label("predicted_category").alias("prediction"))
+        scored = preds if scored is None else scored.unionByName(preds)
+    # Small, and read for every figure: the models score the articles once.
+    confusion = freeze(M.confusion_matrix(scored, ["model"]))
+    report = report_path or output_path(spark, "model-choice")
+    confusion.write.mode("overwrite").parquet(f"{report}/confusion")
+    M.label_metrics(confusion, ["model"]).drop("total", "tp").write.mode("overwrite").parquet(f"{report}/labels")
+    names = spark.createDataFrame([(name,) for name in category_classifiers()], "model string")
+    figures = freeze(names.join(M.summary_metrics(confusion, ["model"]), "model", "left").fillna(0, ["n"]))
+    best = figures.orderBy(F.desc_nulls_last("accuracy"), "model").first()["model"]
+    save_classifier(best, docs, path or default_model_path(spark, tables_dir, "best"))
+    return figures.withColumn("chosen", F.col("model") == best)
 
 
 def cluster_articles_kmeans(spark, tables_dir, k: int = 5):

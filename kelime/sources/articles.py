@@ -154,7 +154,14 @@ def labelled_split_articles(files: DataFrame) -> DataFrame:
 
 
 def valid_top_articles(files: DataFrame) -> DataFrame:
-    """Top-folder articles of the five categories: ``(path, doc_key, category, label, text)``."""
-    labelled = label_from_filename(corpus_scan(files))
-    return (labelled.filter(F.col("label") < INVALID_LABEL)
-            .select("path", file_name_of().alias("doc_key"), "category", "label", "text"))
+    """Top-folder articles of the five categories: ``(path, doc_key, category, label, text, content)``.
+
+    The latest delivery of a path counts; ``content`` is the file as it was.
+    """
+    name = file_name_of()
+    latest = latest_per_path(files.select("path", "file_id", "landed_at", "content")
+                             .filter(F.col("path").rlike(TOP_PATH) & name.rlike(ARTICLE_NAME)))
+    category = F.regexp_extract(name, ARTICLE_NAME, 1)
+    return latest.select(
+        "path", name.alias("doc_key"), category.alias("category"), category_label(category).alias("label"),
+        strip_cr_and_final_newline("content").alias("text"), "content").filter(F.col("label") < INVALID_LABEL)

@@ -16,6 +16,7 @@ Two sinks are offered:
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,6 +72,21 @@ def ingest_articles(stream: DataFrame, table_path: str, checkpoint: str,
     return writer.start()
 
 
+def classify_articles(stream: DataFrame, model_path: str, table_path: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Append ``(file_id, path, category)`` of every taken delivery, as the stored model predicts it.
+
+    Each delivery is judged by its content alone and keeps no state.  The query
+    loads the model when it starts, so a restart goes on with the same one.
+    """
+    taken = stream.filter(F.col("path").endswith(".txt") & (A.file_name_of() != "file_list.txt"))
+    scored = PipelineModel.load(model_path).transform(taken.select("file_id", "path", "content"))
+    writer = (scored.select("file_id", "path", F.col("predicted_category").alias("category"))
+              .writeStream.format("parquet").option("path", table_path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 # --------------------------------------------------------------- keyed upsert
 
 def _bucket(n: int):

@@ -1,12 +1,17 @@
-"""Saved category model: reloaded from storage, it beats always guessing the largest category."""
+"""Category models: training, choice, saved state, and scoring of tables and streams."""
 
 from __future__ import annotations
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from kelime.operators.labels import key_split
 from kelime.plans import models
+from kelime.sources import articles
+from kelime.streaming import articles as streamed
 
 
 def test_saved_forest_predicts_better_than_majority(spark, tables_dir, tmp_path):
@@ -28,3 +33,68 @@ def test_logistic_regression_beats_majority_on_held_out_articles(spark):
     row = preds.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc")).first()
     counts = [r["n"] for r in preds.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()]
     assert row["acc"] > max(counts) / sum(counts)
+
+
+@pytest.fixture(scope="module")
+def made_articles(spark, tmp_path_factory):
+    """Made-up articles: each category has words of its own; lines end with CR LF and paragraphs are indented."""
+    rng, rows = random.Random(2), []
+    for category in ("ekonomi", "saglik", "spor"):
+        for i in range(60):
+            text = "\r\n".join("  " + " ".join(f"{category[:3]}{rng.randrange(20)} ortak{rng.randrange(20)}" for _ in range(4)) for _ in range(5))
+            for folder in ("", "train/") if i % 4 else ("", "test/"):
+                rows.append((f"news/{category}/{folder}{category}{i:03}.txt", text))
+    rows += [("news/spor/spor900.txt", ""), ("news/spor/file_list.txt", "spor001.txt"), ("news/hava/hava001.txt", "spo1 spo2 spo3"),
+             ("news/notes.md", "no"), ("news/spor/spaced.txt", "\n spo1\t\t spo2 \r\n\r\nspo3  "), ("news/spor/plain.txt", "spo1 spo2 spo3")]
+    folder = str(tmp_path_factory.mktemp("made"))
+    (spark.createDataFrame([(i, path, text, len(text)) for i, (path, text) in enumerate(rows)],
+                           "file_id long, path string, content string, size_bytes long")
+     .withColumns({"landed_at": F.timestamp_seconds("file_id"), "modified_at": F.timestamp_seconds("file_id")})
+     .repartition(3).write.parquet(f"{folder}/article_files.parquet"))
+    return folder
+
+
+def test_forest_learns_from_the_tokens_that_it_scores(spark, made_articles, tmp_path):
+    models.train_forest_model(spark, made_articles, str(tmp_path / "forest"))
+    model = models.load_category_model(str(tmp_path / "forest"))
+    # CR LF and indentation give empty tokens, which belong to the vocabulary.
+    assert "" in model.stages[1].vocabulary
+    docs = spark.read.parquet(f"{made_articles}/article_files.parquet")
+    fitted = models.save_classifier("forest", articles.valid_top_articles(docs), str(tmp_path / "again"))
+    again = models.load_category_model(str(tmp_path / "again"))
+    labels = fitted.stages[0].labels
+    scored = {r.file_id: labels[int(r.prediction)] for r in fitted.transform(docs.withColumn("category", F.lit("spor"))).collect()}
+    assert scored == {r.file_id: r.category for r in models.predict_text(again, docs, "file_id").collect()}
+
+
+def test_best_of_the_classifiers_is_chosen_and_saved(spark, made_articles, tmp_path):
+    got = {r.model: r for r in models.select_category_model(spark, made_articles, str(tmp_path / "best"), str(tmp_path / "report")).collect()}
+    assert set(got) == {"forest", "logreg", "svm"} and len({r.n for r in got.values()}) == 1
+    best = min(got.values(), key=lambda r: (-r.accuracy, r.model))
+    assert [r.model for r in got.values() if r.chosen] == [best.model] and best.accuracy > 0.9
+    assert all(r.w_recall == pytest.approx(r.accuracy) for r in got.values())
+    held_out = articles.valid_top_articles(spark.read.parquet(f"{made_articles}/article_files.parquet")).filter(key_split("path") == "test")
+    assert best.n == held_out.count()
+    confusion = spark.read.parquet(str(tmp_path / "report/confusion"))
+    right = confusion.filter("label = prediction").groupBy("model").agg(F.sum("n").alias("n"))
+    assert {r.model: r.n / best.n for r in right.collect()} == pytest.approx({name: r.accuracy for name, r in got.items()})
+    saved = models.load_category_model(str(tmp_path / "best"))
+    one = models.predict_text(saved, spark.createDataFrame([("a", "eko1 eko2 eko3 eko4 eko5")], "path string, content string")).first()
+    assert one.category == "ekonomi"
+
+
+def test_stream_is_classified_by_the_saved_model_across_a_restart(spark, made_articles, tmp_path):
+    base = f"file://{tmp_path}"
+    models.train_logreg_model(spark, made_articles, f"{base}/model")
+    docs = spark.read.parquet(f"{made_articles}/article_files.parquet")
+    for part in range(2):
+        docs.filter(F.col("file_id") % 2 == part).write.mode("append").parquet(f"{base}/landing")
+        query = streamed.classify_articles(streamed.read_article_stream(spark, f"{base}/landing", 1), f"{base}/model",
+                                           f"{base}/table", f"{base}/progress")
+        query.awaitTermination()
+    got = {r.path: r.category for r in spark.read.parquet(f"{base}/table").collect()}
+    assert spark.read.parquet(f"{base}/table").count() == len(got) == docs.filter("path LIKE '%.txt' AND path NOT LIKE '%file_list.txt'").count()
+    assert got["news/hava/hava001.txt"] == got["news/spor/spaced.txt"] == got["news/spor/plain.txt"] == "spor"
+    assert got["news/spor/spor900.txt"] in ("ekonomi", "saglik", "spor")
+    held_out = [path.split("/")[1] == category for path, category in got.items() if "/test/" in path]
+    assert len(held_out) == 45 and sum(held_out) > 40
