@@ -26,7 +26,9 @@ DICTIONARY_BYTES = 32_768
 BLOCK = 2_048
 UNKNOWN = "und"
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Numbers that regular expressions take for parts of words, such as fractions and Roman numerals.
+_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_NO_LETTERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
 
 
 def folded(text: str) -> bytes:

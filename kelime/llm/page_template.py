@@ -30,9 +30,9 @@ MIN_SHARE = 0.8
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[/!?][^>]*>|(?P<text>[^<]+|<)""", re.I | re.S | re.X)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+    |<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)
+    |<[/!?][^>]*(?:>|\Z)|(?P<text>[^<]+|<)""", re.I | re.S | re.X)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -48,16 +48,25 @@ _ASIDE_NAMES = frozenset(
     "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pagination popup "
     "promo promoted related respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Words that say where or how an element stands, and nothing about what it holds.
+_NEUTRAL_NAMES = frozenset(
+    "area article articles bar block bottom box button buttons container content count form group inner item items "
+    "left link links list module outer page panel post posts right row section slot stories text title top wrap "
+    "wrapper".split())
 
 
 class Element(NamedTuple):
-    """An element: its parent's number, its place in the page, and what its tag and names tell."""
+    """An element: its parent's number, its place in the page, and what its tag and names tell.
+
+    ``place`` names the element below a hash of its parent's place, so it stays short in deep pages.
+    """
 
     parent: int
     tag: str
     place: str
     aside: bool
     article: bool
+    in_article: bool
 
 
 class Text(NamedTuple):
@@ -68,37 +77,62 @@ class Text(NamedTuple):
     text: str
 
 
+def _set_apart(tag: str, attrs: list[tuple[str, ...]], inside: bool) -> bool:
+    """Whether the names of an element set it apart from the article.
+
+    Inside an article a name counts only if none of its words speaks of something
+    else ("share-links", but not "share-price"), and never the id of a heading or
+    paragraph, which repeats words of the text.
+    """
+    for kind, *values in attrs:
+        for name in "".join(values).lower().split():
+            words = {w for w in _WORDS.findall(name) if len(w) > 1}
+            if words & _ASIDE_NAMES and not (inside and (words - _ASIDE_NAMES - _NEUTRAL_NAMES
+                                                         or kind.lower() == "id" and tag in _PARAGRAPHS)):
+                return True
+    return False
+
+
 def parse(page: str) -> tuple[list[Element], list[Text]]:
     """The page's elements, the page itself first, and its texts, in page order; open tags need no end."""
     stack: list[tuple[str, int]] = [("", 0)]
-    elements, texts, block = [Element(0, "", "", False, False)], [], 0
+    elements, texts, block = [Element(0, "", "", False, False, False)], [], 0
+    is_open: Counter[str] = Counter()
+
+    def close(tag: str) -> None:
+        """End the innermost open ``tag`` and what is open inside it."""
+        while is_open[tag]:
+            ended = stack.pop()[0]
+            is_open[ended] -= 1
+            if ended == tag:
+                break
+
     for m in _TOKEN.finditer(page):
         tag = (m["tag"] or "").lower()
         if m["text"]:
             texts.append(Text(block, stack[-1][1], m["text"]))
         elif tag and m["close"]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if at:
-                del stack[at:]
+            close(tag)
             block += tag not in _INLINE
         elif tag:
             if tag not in _INLINE:
                 block += 1
-                # A new block ends an open paragraph, with whatever is open inside it.
-                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == "p"), 0)
-                if at:
-                    del stack[at:]
+                # A new block ends an open paragraph.
+                close("p")
             elif tag == "br":
                 texts.append(Text(block, stack[-1][1], " "))
             if tag in _VOID:
                 continue
-            names = {w for found in _NAMES.findall(m["attrs"]) for w in _WORDS.findall("".join(found).lower())}
+            attrs = _NAMES.findall(m["attrs"])
+            names = {w for _, *values in attrs for w in _WORDS.findall("".join(values).lower())}
             parent = stack[-1][1]
-            inside = elements[parent].article
-            place = f"{elements[parent].place}/{tag}" + "".join(f".{n}" for n in sorted(names))
+            around = elements[parent]
+            place = f"{_token(around.place)}/{tag}" + "".join(f".{n}" for n in sorted(names))
             stack.append((tag, len(elements)))
-            elements.append(Element(parent, tag, place, tag in _ASIDE_TAGS or bool(names & _ASIDE_NAMES)
-                                    or tag == "header" and not inside, inside or tag in ("article", "main")))
+            is_open[tag] += 1
+            elements.append(Element(
+                parent, tag, place, tag in _ASIDE_TAGS or tag == "header" and not around.article or _set_apart(tag, attrs, around.article),
+                around.article or tag in ("article", "main"), around.in_article or tag == "article"))
     return elements, texts
 
 
@@ -108,8 +142,7 @@ def _token(place: str, text: str = "") -> int:
 
 def _layout(elements: list[Element]) -> int:
     """Hash of the places that make up the page's layout."""
-    return _token("\n".join(sorted({e.place for e in elements if e.tag in _LAYOUT and "/article" not in
-                                    elements[e.parent].place})))
+    return _token("\n".join(sorted({e.place for e in elements if e.tag in _LAYOUT and not elements[e.parent].in_article})))
 
 
 def _subject(texts: list[Text]) -> int:
@@ -131,7 +164,7 @@ def templates(pages: DataFrame) -> DataFrame:
             for page, host, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 elements, texts = parse(source)
                 places = [e.place for e in elements]
-                seen = Counter((_token(p), _token(p.rpartition("/")[0]), False) for p in places)
+                seen = Counter((_token(e.place), _token(places[e.parent]), False) for e in elements)
                 seen.update((_token(places[t.element], t.text), _token(places[t.element]), True)
                             for t in texts if t.text.strip())
                 layout, subject = _layout(elements), _subject(texts)
@@ -172,27 +205,29 @@ def _asides(elements: list[Element], slots: list[Text]) -> list[bool]:
     for i, e in enumerate(elements[1:], 1):
         never[i] = never[e.parent] or (not e.article if e.tag == "header" else e.tag in _ASIDE_TAGS and e.tag != "form")
 
-    def up(at: int) -> Iterator[int]:
-        while at:
-            yield at
-            at = elements[at].parent
-
-    lengths, holders, articles = Counter(), Counter(), Counter()
+    # Elements follow their parents, so one pass down or up the list settles a question for all of them.
+    block_of, lengths = [0] * len(elements), [0] * len(elements)
+    for i, e in enumerate(elements):
+        block_of[i] = block_of[e.parent] if e.tag in _INLINE else i
     for t in slots:
         if not never[t.element]:
-            lengths[t.element] += len(t.text.strip())
-    for at, length in lengths.items():
-        block = next((i for i in up(at) if elements[i].tag not in _INLINE), 0)
-        holders[elements[block].parent if elements[block].tag in _PARAGRAPHS else block] += length
-    for at, length in holders.items():
-        for i in up(at):
-            articles[i] += length * (elements[i].tag == "article")
-    longest = max(articles, key=articles.__getitem__, default=0)
-    if articles[longest]:
-        holders = {i: n for i, n in holders.items() if longest in up(i)}
-    elif any(n and elements[i].article for i, n in holders.items()):
+            block = block_of[t.element]
+            lengths[elements[block].parent if elements[block].tag in _PARAGRAPHS else block] += len(t.text.strip())
+    holders = {i: n for i, n in enumerate(lengths) if n}
+    for i in range(len(elements) - 1, 0, -1):
+        lengths[elements[i].parent] += lengths[i]
+    longest = max((i for i, e in enumerate(elements) if e.tag == "article"), key=lambda i: (lengths[i], i), default=0)
+    if longest and lengths[longest]:
+        within = [False] * len(elements)
+        for i, e in enumerate(elements):
+            within[i] = i == longest or within[e.parent]
+        holders = {i: n for i, n in holders.items() if within[i]}
+    elif any(elements[i].article for i in holders):
         holders = {i: n for i, n in holders.items() if elements[i].article}
-    around = set(up(max(holders, key=holders.__getitem__, default=0)))
+    around, at = set(), max(holders, key=holders.__getitem__, default=0)
+    while at:
+        around.add(at)
+        at = elements[at].parent
     aside = [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         named = e.aside and i not in around and e.tag not in ("html", "body", "main", "article")

@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,8 +81,12 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def pieces(text: bytes, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-    """(anchor hash, piece hash, first window, number of windows) of each piece of a text."""
+def pieces(text: bytes, scheme: Scheme, whole: bool = True) -> tuple[np.ndarray, ...] | None:
+    """(anchor hash, first window, number of windows, piece hash) of each piece of a text; the last only if ``whole``.
+
+    Anchors only bring pieces together, so running sums do for them.  Equal piece
+    hashes count as equal text, which takes a hash without known collisions.
+    """
     units = scheme.cut(text)
     n = len(units.starts)
     if n < scheme.window:
@@ -93,8 +98,11 @@ def pieces(text: bytes, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.ndar
     chosen = (_window_minima(placed, scheme.window - scheme.anchor + 1) & _PLACE).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
     count = np.diff(np.append(first, len(chosen)))
-    whole = hashes(units.starts[first], units.ends[first + count + scheme.window - 2])
-    return anchors[chosen[first]].view(np.int64), whole.view(np.int64), first, count
+    found = anchors[chosen[first]].view(np.int64), first, count
+    if not whole:
+        return found
+    spans = zip(units.starts[first].tolist(), units.ends[first + count + scheme.window - 2].tolist(), strict=True)
+    return *found, np.array([xxhash.xxh3_64_intdigest(units.data[a:b]) for a, b in spans], np.uint64).view(np.int64)
 
 
 class Recurrence(NamedTuple):
@@ -121,13 +129,13 @@ def find(docs: DataFrame, scheme: Scheme) -> Recurrence:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [(d.as_py(), p) for d, t in zip(*batch.columns, strict=True)
-                         if (p := pieces(t.as_py(), scheme)) is not None]
+                         if (p := pieces(t.as_py(), scheme, not narrow)) is not None]
                 if found and narrow:
                     h, n = np.unique(np.concatenate([p[0] for _, p in found]), return_counts=True)
                     yield pa.record_batch([pa.array(h), pa.array(n)], ["h", "n"])
                 elif found:
                     ids = np.repeat([d for d, _ in found], [len(p[0]) for _, p in found])
-                    h, g, start, count = (np.concatenate(c) for c in zip(*(p for _, p in found), strict=True))
+                    h, start, count, g = (np.concatenate(c) for c in zip(*(p for _, p in found), strict=True))
                     yield pa.record_batch([pa.array(c) for c in (h, g, ids, start, count.astype(np.int32))],
                                           ["h", "g", "doc_id", "start", "windows"])
         return run

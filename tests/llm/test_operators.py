@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -79,6 +80,16 @@ def test_byte_removal_equals_brute_force(docs, texts, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_texts_with_equal_running_sums_are_told_apart(spark):
+    # Made-up words of 1,024 letters that every polynomial hash modulo 2^64 takes for equal.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = [f"w{i}" for i in range(20)]
+    docs = spark.createDataFrame([(i, " ".join([*rest[:10], word, *rest[10:]])) for i, word in enumerate((one, other, one))],
+                                 "doc_id long, text string")
+    assert {r.row.doc_id: r.kept.n_removed for r in phrase_dedup.remove_repeats(docs).collect()} == {0: 0, 1: 0, 2: 21}
+
+
 def test_shared_prefixes_of_suffixes():
     rng = np.random.default_rng(0)
     symbols = np.append(rng.integers(0, 3, 500), 999)
@@ -209,7 +220,7 @@ def test_language_by_compression(spark, empty):
     known = spark.createDataFrame([(make(lang, 80), lang) for lang in syllables for _ in range(40)] + [(None, "xx"), ("x", None)],
                                   "text string, lang string")
     rows = [(i, make("xx" if i % 2 else "yy", 30), None, None, None) for i in range(100)]
-    docs = spark.createDataFrame([*rows, (200, None, None, None, None), (201, "12 — 34!", None, None, None)], DOCS)
+    docs = spark.createDataFrame([*rows, (200, None, None, None, None), (201, "12 — 34! ½ ① Ⅷ", None, None, None)], DOCS)
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify(docs, known).collect()}
     assert np.mean([got[i][0] == ("xx" if i % 2 else "yy") for i in range(100)]) > 0.95
     assert got[200] == ("und", 0.0) == got[201]
@@ -280,6 +291,24 @@ def test_names_around_an_article_do_not_hide_it(spark):
     assert _page_texts(spark, pages) == ["Head\n\nThe text of the article"] * len(pages)
 
 
+def test_names_that_repeat_words_of_an_article_do_not_hide_its_parts(spark):
+    pages = [f"<body><nav id=menu>Home</nav><article><p>Story {i}, longer than what stands beside it</p>{part}</article></body>" for i, part in enumerate((
+        "<h2 id='social-life'>Social life</h2><p>Text</p>", "<section id='related-work'><p>Related work</p></section>",
+        "<p class='share-price note'>The price</p>", "<p id=menu>The menu</p>", "<div class='ad-free'><p>No adverts</p></div>",
+        "<section id=comments><p>Nice</p></section>", "<div class='share-links'>Tell friends</div><p class=ad>Buy</p>",
+        "<div class='related posts'><ul><li>Other</li></ul></div><div id='newsletter-box'>Join</div>"))]
+    left = ["\n\nSocial life\n\nText", "\n\nRelated work", "\n\nThe price", "\n\nThe menu", "\n\nNo adverts", "", "", ""]
+    assert _page_texts(spark, pages) == [f"Story {i}, longer than what stands beside it{text}" for i, text in enumerate(left)]
+
+
+@pytest.mark.parametrize("part", ['<a "', '<a ="', "<a ='", "<div>", "<b>", "</ ", "<script ", "<!-- "])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    # Made-up pages of half a megabyte; quadratic work would take hours.
+    began = time.monotonic()
+    page_template.article("<article><p>Text</p></article>" + part * (500_000 // len(part)), set())
+    assert time.monotonic() - began < 30
+
+
 def test_packing_finds_neighbours_stored_far_apart(spark):
     # Made-up pairs of texts with nine tenths of their words in common, the halves in different partitions.
     rng = random.Random(2)
