@@ -77,13 +77,9 @@ def questions_scan(spark, tables_dir):
     return Q.questions_scan(table(spark, tables_dir, "analogy_questions"))
 
 
-def _folded_questions(spark, tables_dir, limit):
-    return _fold_questions(table(spark, tables_dir, "analogy_questions"), _vectors(spark, tables_dir), limit)
-
-
-def _fold_questions(question_lines, vectors, limit):
+def _fold_questions(question_lines, vectors, limit, headed=True):
     vectors = VX.truncate_vectors(vectors, limit)
-    qs = Q.questions_scan(question_lines)
+    qs = Q.questions_scan(question_lines, headed)
     lex = VX.lexicon(vectors, fold=True)
     cols = ["a", "b", "c", "expected"]
     for c in cols:
@@ -94,7 +90,7 @@ def _fold_questions(question_lines, vectors, limit):
 
 def analogy_coverage(spark, tables_dir, limit: int = 0):
     """Share of analogy questions whose four words are all known to the model."""
-    qs, _ = _folded_questions(spark, tables_dir, limit)
+    qs, _ = _fold_questions(table(spark, tables_dir, "analogy_questions"), _vectors(spark, tables_dir), limit, headed=False)
     known = F.col("a_id").isNotNull() & F.col("b_id").isNotNull() & F.col("c_id").isNotNull() & \
         F.col("expected_id").isNotNull()
     return qs.agg(F.count_if(known).cast("long").alias("seen"),
@@ -192,7 +188,7 @@ def similar_articles(spark, tables_dir, k: int = 10):
                                           F.col("cword").alias("other_path"), "score")
 
 
-def _neighbour_vote(hits: DataFrame, train: DataFrame) -> DataFrame:
+def neighbour_vote(hits: DataFrame, train: DataFrame) -> DataFrame:
     """``(qid, prediction, closeness)``: the commonest label of the neighbours, ties to the lower one."""
     votes = (hits.join(train.select(F.col("_id").alias("cid"), F.col("label").alias("_vote")), "cid")
              .groupBy("qid", "_vote").agg(F.count(F.lit(1)).alias("_n"), F.max("score").alias("_best")))
@@ -216,11 +212,24 @@ def knn_classify_articles(spark, tables_dir, k: int = 5):
     test = global_index(docs.filter(F.col("split") == "test"), [F.asc("doc_key"), F.asc("path")], name="_id")
     queries = test.filter(F.col("u").isNotNull()).select(F.col("_id").alias("qid"), F.col("u").alias("qvec"))
     cands = train.select(F.col("_id").alias("cid"), F.col("doc_key").alias("cword"), F.col("u").alias("cvec"))
-    winner = _neighbour_vote(top_k_similar(queries, cands, k), train)
+    winner = neighbour_vote(top_k_similar(queries, cands, k), train)
     return (test.select(F.col("_id").alias("qid"), "doc_key", "label")
             .join(winner, "qid", "left").select("doc_key", "label", F.col("prediction").cast("double")))
 
 
+def nearest_labels(docs: DataFrame, k: int = 5) -> DataFrame:
+    """``(path, label, n_words, n_known, prediction)`` of the test rows of ``docs``, by cosine to its training rows.
+
+    ``docs`` also has ``split`` and ``unit``, a vector of unit length; rows without one have no neighbours.
+    """
+    train = global_index(docs.filter("split = 'train' AND unit IS NOT NULL"), [F.asc("path")], name="_id")
+    test = global_index(docs.filter("split = 'test'"), [F.asc("path")], name="_id")
+    hits = top_k_similar(test.filter("unit IS NOT NULL").select(F.col("_id").alias("qid"), F.col("unit").alias("qvec")),
+                         train.select(F.col("_id").alias("cid"), F.col("path").alias("cword"), F.col("unit").alias("cvec")), k)
+    return (test.withColumnRenamed("_id", "qid").join(neighbour_vote(hits, train), "qid", "left")
+            .select("path", "label", "n_words", "n_known", F.col("prediction").cast("double")))
+
+
 def knn_by_measure(spark, tables_dir, k: int = 5, report_path: str | None = None):
     """Nearest-neighbour labels of the test articles by cosine and by Euclidean distance.
 
@@ -242,7 +251,7 @@ def knn_by_measure(spark, tables_dir, k: int = 5, report_path: str | None = None
             test.filter("unit IS NOT NULL").select(F.col("_id").alias("qid"), F.col(vector).alias("qvec")),
             train.select(F.col("_id").alias("cid"), F.col("path").alias("cword"), F.col(vector).alias("cvec")),
             k, measure=measure)
-        return (test.withColumnRenamed("_id", "qid").join(_neighbour_vote(hits, train), "qid", "left")
+        return (test.withColumnRenamed("_id", "qid").join(neighbour_vote(hits, train), "qid", "left")
                 .select(F.lit(name).alias("measure"), "path", "label", F.col("prediction").cast("double"), "closeness"))
 
     found = freeze(classified("cosine", "unit", "dot").union(classified("euclidean", "vector", "euclidean")))

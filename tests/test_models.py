@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kelime.operators.labels import key_split
-from kelime.plans import models
+from kelime.plans import models, training
 from kelime.sources import articles
 from kelime.streaming import articles as streamed
 
@@ -98,3 +98,24 @@ def test_stream_is_classified_by_the_saved_model_across_a_restart(spark, made_ar
     assert got["news/spor/spor900.txt"] in ("ekonomi", "saglik", "spor")
     held_out = [path.split("/")[1] == category for path, category in got.items() if "/test/" in path]
     assert len(held_out) == 45 and sum(held_out) > 40
+
+
+def test_articles_are_classified_by_vectors_trained_here(spark, made_articles, tmp_path):
+    # Made-up corpus: words of one category stand together; a test article without known words has no prediction.
+    rng = random.Random(3)
+    lines = [" ".join(f"{rng.choice(words)}," for _ in range(12)) for words in
+             (("kur faiz borsa".split(), "hekim ilaç kalp".split(), "gol maç takım".split())[i % 3] for i in range(900))]
+    folder = str(tmp_path)
+    (spark.createDataFrame(list(enumerate(lines)), "line_id long, text string").write.parquet(f"{folder}/corpus_lines.parquet"))
+    texts = {"ekonomi": "Kur, FAIZ borsa", "saglik": "Hekim ilaç\r\nkalp!", "spor": "gol maç\ttakım x"}
+    rows = [(f"news/{c}/{'test' if i == 0 else 'train'}/{c}{i:03}.txt", text) for c, text in texts.items() for i in range(6)]
+    rows += [("news/spor/test/spor900.txt", "bilinmeyen sözler"), ("news/spor/test/spor901.txt", "")]
+    (spark.createDataFrame([(i, p, t) for i, (p, t) in enumerate(rows)], "file_id long, path string, content string")
+     .withColumn("landed_at", F.timestamp_seconds("file_id")).write.parquet(f"{folder}/article_files.parquet"))
+    got = {r.path.split("/")[-1]: r for r in training.classify_by_own_vectors(
+        spark, folder, path=f"{folder}/vectors", report_path=f"{folder}/report").collect()}
+    assert {name: r.prediction for name, r in got.items()} == {
+        "ekonomi000.txt": 0.0, "saglik000.txt": 2.0, "spor000.txt": 4.0, "spor900.txt": None, "spor901.txt": None}
+    assert (got["spor000.txt"].n_words, got["spor000.txt"].n_known, got["spor901.txt"].n_words) == (4, 3, 0)
+    assert spark.read.parquet(f"{folder}/vectors/vectors").count() == 19  # nine words, each also with the comma that ends a line, and the comma
+    assert spark.read.parquet(f"{folder}/report/confusion").count() == 4
