@@ -79,8 +79,9 @@ def test_best_of_the_classifiers_is_chosen_and_saved(spark, made_articles, tmp_p
     right = confusion.filter("label = prediction").groupBy("model").agg(F.sum("n").alias("n"))
     assert {r.model: r.n / best.n for r in right.collect()} == pytest.approx({name: r.accuracy for name, r in got.items()})
     saved = models.load_category_model(str(tmp_path / "best"))
-    one = models.predict_text(saved, spark.createDataFrame([("a", "eko1 eko2 eko3 eko4 eko5")], "path string, content string")).first()
-    assert one.category == "ekonomi"
+    docs = articles.valid_top_articles(spark.read.parquet(f"{made_articles}/article_files.parquet"))
+    scored = models.predict_text(saved, docs).collect()
+    assert sum(r.path.split("/")[1] == r.category for r in scored) > 0.9 * len(scored)
 
 
 def test_stream_is_classified_by_the_saved_model_across_a_restart(spark, made_articles, tmp_path):
