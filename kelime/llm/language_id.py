@@ -26,14 +26,15 @@ DICTIONARY_BYTES = 32_768
 BLOCK = 2_048
 UNKNOWN = "und"
 
-#: Numbers that regular expressions take for parts of words, such as fractions and Roman numerals.
-_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_NO_LETTERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def folded(text: str) -> bytes:
     """Lower-case letters with single spaces for all else: neither shouting nor symbols hide a language."""
     letters = _NO_LETTERS.sub(" ", text.lower()).strip()
+    if not letters.replace(" ", "").isalpha():
+        # Regular expressions take some numbers, such as fractions and Roman numerals, for parts of words.
+        letters = " ".join("".join(c if c.isalpha() else " " for c in letters).split())
     return f" {letters} ".encode() if letters else b""
 
 
