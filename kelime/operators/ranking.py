@@ -58,6 +58,24 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
             .filter(F.col(rank_col) <= k))
 
 
+def running_totals(df: DataFrame, order: str, totals: dict[str, str]) -> DataFrame:
+    """Add running sums up to and including each row in ``order`` (distinct values), named by ``totals``.
+
+    Sums run inside each range partition; what came before a partition is
+    read from a table with one row per partition.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = freeze(df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id()))
+    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in totals])
+    before = parts.select("_pid", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in totals])
+    local = ranged.withColumns({name: F.sum(c).over(inside) for c, name in totals.items()})
+    return (local.join(F.broadcast(before), "_pid")
+            .withColumns({name: F.col(name) + F.col(f"_before_{c}") for c, name in totals.items()})
+            .drop("_pid", *[f"_before_{c}" for c in totals]))
+
+
 def fill_forward(df: DataFrame, order: str, mark: Column, name: str) -> DataFrame:
     """Carry the last non-null ``mark`` at or before each row in ``order``.
 
