@@ -76,12 +76,17 @@ def _answers(hits: DataFrame) -> DataFrame:
                        F.col("cword").alias("word"), F.col("cid").alias("word_id"), "score")
 
 
-def nearest_words(lookups: DataFrame, vectors: DataFrame, k: int = 40) -> DataFrame:
-    """Distance lookups answered with the k words closest to the summed query vector."""
+def nearest_words(lookups: DataFrame, vectors: DataFrame, k: int = 40, search=None) -> DataFrame:
+    """Distance lookups answered with the k words closest to the summed query vector.
+
+    ``search`` takes the queries, the candidates and k; exact by default.
+    """
     uv = normalize_vectors(vectors)
     q = resolved_queries(lookups, uv, "distance")
     queries = q.select(F.col("request_id").alias("qid"), unit(_sum_arrays(F.col("vecs"))).alias("qvec"),
                        F.col("ids").alias("excl"))
+    if search:
+        return _answers(search(queries, _candidates(uv), k))
     return _answers(top_k_similar(queries, _candidates(uv), k, min_score=-1.0))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kelime.functions import text as T
 from kelime.operators import vectors as VX
+from kelime.operators.cell_search import approx_top_k
 from kelime.plans import articles as PA
 from kelime.operators.ranking import global_index, top_k_per_group
 from kelime.operators.similarity import similar_pairs, top_k_similar, unit
@@ -56,11 +57,11 @@ def analogy_lookup(spark, tables_dir, k: int = 40):
 
 
 def approx_nearest_words(spark, tables_dir, k: int = 10):
-    """Distance lookups answered with ten nearest words.
+    """Distance lookups answered with about the ten nearest words, from an index of cells.
 
-    The blocked search is exact, so recall is 1; scores are exact cosines.
+    Scores are exact cosines; a few of the nearest words may be missing.
     """
-    out = VX.nearest_words(_lookups(spark, tables_dir), _vectors(spark, tables_dir), k)
+    out = VX.nearest_words(_lookups(spark, tables_dir), _vectors(spark, tables_dir), k, approx_top_k)
     return out.select("request_id", "rank", "word_id", "word", "score")
 
 
@@ -480,7 +481,8 @@ win AS (SELECT doc_key, arg_max(vote, (n, -vote)) AS prediction FROM votes GROUP
 SELECT d.doc_key, d.label, win.prediction FROM d LEFT JOIN win USING (doc_key) WHERE d.split = 'test'
 """
 
-APPROX_NEAREST_WORDS_SQL = r"""
+#: The exact answers, which the approximate search is measured against.
+EXACT_NEAREST_WORDS_SQL = r"""
 SELECT request_id, rank, word_id, word, score FROM (""" + NEAREST_WORDS_LOOKUP_SQL + r""") WHERE rank <= 10
 """
 
