@@ -9,8 +9,10 @@ Ranking the vocabulary uses the range-partitioned index of
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from kelime.operators.ranking import global_index, top_k_per_group
 from kelime.session import freeze
@@ -68,6 +70,26 @@ def count_vectorize(tokens: DataFrame, key: str = "path", words_col: str = "word
     return per_doc.join(vocab, "term", "left_semi").select(key, "term", "count")
 
 
+def term_vectors(tokens: DataFrame, vocab: DataFrame, keys: list[str], words_col: str = "words") -> DataFrame:
+    """Add ``features``: the counts of each row's words as a sparse vector over ``vocab``.
+
+    ``keys`` tell the rows apart.  The vocabulary is joined as a table, so its
+    size is bounded by the cluster and not by one machine; unknown words are
+    ignored, and a row without known words has a vector of zeros.
+    """
+    occ = tokens.select(*keys, F.explode(words_col).alias("word"))
+    per_row = (occ.groupBy(*keys, "word").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+               .join(vocab.select("word", F.col("word_id").cast("int").alias("_i")), "word")
+               .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_i", "_n"))).alias("_terms")))
+    terms = F.coalesce("_terms", F.array().cast("array<struct<_i:int,_n:double>>"))
+    parts = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(vocab.count()).cast("int").alias("size"),
+                     F.transform(terms, lambda t: t["_i"]).alias("indices"),
+                     F.transform(terms, lambda t: t["_n"]).alias("values"))
+    # The JSON form is how built-in functions turn a struct into a vector.
+    vector = F.from_json(F.to_json(F.struct(parts.alias("v"))), StructType([StructField("v", VectorUDT())]))
+    return tokens.join(per_row, keys, "left").select(*tokens.columns, vector["v"].alias("features"))
+
+
 def hashed_term_counts(tokens: DataFrame, key: str = "path", words_col: str = "words",
                        num_features: int = 5000) -> DataFrame:
     """``(key, bucket, count)``: term counts in MurmurHash3 buckets, no IDF.

@@ -1,8 +1,8 @@
 """Classifier, clustering and topic jobs over the article folders.
 
 Models are ``pyspark.ml`` pipelines: fitting runs distributed over the
-training rows, and only model-sized state (coefficients, trees, centroids,
-vocabularies) lives on the driver.
+training rows, and only model-sized state (coefficients, trees, centroids and
+the forest's vocabulary) lives on the driver.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.ml.classification import (LinearSVC, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, RegexTokenizer,
-                                StopWordsRemover, StringIndexer, Tokenizer)
+                                StringIndexer, Tokenizer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,10 +203,11 @@ def cluster_articles_kmeans(spark, tables_dir, k: int = 5):
             .distinct())
     docs = docs.withColumn("category", F.regexp_extract("doc_key", A.ARTICLE_NAME, 1)).filter(
         F.col("category").isin(list(A.CATEGORY_LABELS)))
-    pipe = Pipeline(stages=[CountVectorizer(inputCol="words", outputCol="features", vocabSize=ALL_TERMS),
-                            KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")])
-    model = pipe.fit(docs)
-    out = model.transform(docs)
+    docs = freeze(docs.withColumn("text_hash", F.xxhash64("words")))
+    # Every pass of k-means reads the vectors: counted and stored once.
+    vectors = freeze(V.term_vectors(docs, V.fit_vocabulary(docs), ["doc_key", "text_hash"])
+                     .select("category", "features"))
+    out = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(vectors).transform(vectors)
     return out.groupBy("category", F.col("cluster").cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("n"))
 
@@ -217,18 +218,13 @@ def lda_topics(spark, tables_dir, k: int = 5, iters: int = 10, terms: int = 10,
     toks = docs.select("path", F.filter(
         F.regexp_extract_all(F.lower("text"), F.lit("[^ \\t\\n\\r\\f]+"), 0),
         lambda w: w.rlike("^\\p{L}{4,}\\z")).alias("words"))
-    counts = V.term_counts(toks)
-    stop_words = [r["word"] for r in counts.orderBy(F.desc("count"), F.asc("word")).limit(stop).collect()]
-    pipe = Pipeline(stages=[
-        StopWordsRemover(inputCol="words", outputCol="kept", stopWords=stop_words, caseSensitive=True),
-        CountVectorizer(inputCol="kept", outputCol="features", vocabSize=ALL_TERMS),
-        LDA(k=k, maxIter=iters, optimizer="em", seed=SEED)])
-    model = pipe.fit(toks)
-    vocab = model.stages[1].vocabulary
-    words = spark.createDataFrame(list(enumerate(vocab)), "term int, word string")
-    topics = model.stages[2].describeTopics(terms)
+    toks = freeze(toks)
+    vocab = freeze(V.vocab_drop_top(V.term_counts(toks), stop))
+    vectors = freeze(V.term_vectors(toks, vocab, ["path"]).select("features"))
+    topics = LDA(k=k, maxIter=iters, optimizer="em", seed=SEED).fit(vectors).describeTopics(terms)
     flat = topics.select(F.col("topic").cast("int").alias("topic"),
                          F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("_r", "_t"))
     return (flat.select("topic", (F.col("_r") + 1).cast("int").alias("rank"),
                         F.col("_t.termIndices").alias("term"), F.col("_t.termWeights").alias("weight"))
-            .join(words, "term").select("topic", "rank", "word", "weight"))
+            .join(vocab.select(F.col("word_id").alias("term"), "word"), "term")
+            .select("topic", "rank", "word", "weight"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,25 @@ def test_articles_are_classified_by_vectors_trained_here(spark, made_articles, t
     assert (got["spor000.txt"].n_words, got["spor000.txt"].n_known, got["spor901.txt"].n_words) == (4, 3, 0)
     assert spark.read.parquet(f"{folder}/vectors/vectors").count() == 19  # nine words, each also with the comma that ends a line, and the comma
     assert spark.read.parquet(f"{folder}/report/confusion").count() == 4
+
+
+def test_clusters_hold_every_article_once_and_follow_its_words(spark, made_articles):
+    rows = models.cluster_articles_kmeans(spark, made_articles, k=3).collect()
+    assert sum(r["n"] for r in rows) == 181
+    assert {r["cluster"] for r in rows} <= {0, 1, 2} and all(r["n"] > 0 for r in rows)
+    largest = {}
+    for r in rows:
+        largest[r["cluster"]] = max(largest.get(r["cluster"], 0), r["n"])
+    assert sum(largest.values()) > 0.6 * 181
+
+
+def test_topics_list_their_heaviest_words_without_stop_words(spark, tables_dir):
+    rows = models.lda_topics(spark, tables_dir).collect()
+    assert sorted((r["topic"], r["rank"]) for r in rows) == [(t, n) for t in range(5) for n in range(1, 11)]
+    by_rank = sorted(rows, key=lambda r: (r["topic"], r["rank"]))
+    assert all(a["weight"] >= b["weight"] for a, b in zip(by_rank, by_rank[1:]) if a["topic"] == b["topic"])
+    assert all(0 < r["weight"] <= 1 and r["word"].isalpha() and len(r["word"]) >= 4 for r in rows)
+    words = Counter()
+    for r in articles.valid_top_articles(spark.read.parquet(f"{tables_dir}/article_files.parquet")).collect():
+        words.update(w for w in r["text"].lower().split() if w.isalpha() and len(w) >= 4)
+    assert not {r["word"] for r in rows} & {w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0]))[:10]}

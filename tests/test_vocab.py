@@ -30,3 +30,11 @@ def test_bigram_counts_stay_inside_lines(spark):
     got = {(r["w1"], r["w2"]): r["count"] for r in V.bigram_counts(_frame(spark)).collect()}
     want = Counter((s[i], s[i + 1]) for s in SENTENCES for i in range(len(s) - 1))
     assert got == want
+
+
+def test_term_vectors_hold_the_counts_of_known_words(spark):
+    rows = [("a", ["x", "y", "x"]), ("b", []), ("c", None), ("d", ["unknown"]), ("e", ["z", "x", "unknown"])]
+    tokens = spark.createDataFrame(rows, "path string, words array<string>")
+    vocab = spark.createDataFrame([("x", 0), ("y", 1), ("z", 2)], "word string, word_id long")
+    got = {r["path"]: r["features"].toArray().tolist() for r in V.term_vectors(tokens, vocab, ["path"]).collect()}
+    assert got == {"a": [2, 1, 0], "b": [0, 0, 0], "c": [0, 0, 0], "d": [0, 0, 0], "e": [1, 0, 1]}
