@@ -23,6 +23,8 @@ SAMPLE = 16384
 CELL_ROWS = 24
 #: Share of the cells that a query visits, and the fewest.
 VISITED, FEWEST = 1 / 8, 8
+#: Queries that a task unfolds into their cells at once.
+QUERIES_AT_ONCE = 64
 
 
 def train_centres(units: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -45,17 +47,19 @@ def _visits(centres: list[np.ndarray], counts: dict[int, int], k: int):
                  for s, c in zip(starts, centres)}
 
     def run(batches):
-        for df in batches:
-            cells = []
-            for vec, excluded in zip(df["qvec"], df["excl"]):
-                if len(vec) not in by_length:
-                    cells.append([-len(vec)])
-                    continue
-                start, matrix, sizes = by_length[len(vec)]
-                order = np.argsort(-(matrix @ np.asarray(vec, dtype=np.float64)), kind="stable")
-                enough = np.searchsorted(np.cumsum(sizes[order]), k + len(excluded)) + 1
-                cells.append((start + order[:max(enough, FEWEST, int(len(order) * VISITED))]).tolist())
-            yield df.assign(cell=cells).explode("cell").astype({"cell": "int32"})
+        for batch in batches:
+            # A query is repeated for each of its cells, so only a few are unfolded at once.
+            for df in (batch.iloc[at:at + QUERIES_AT_ONCE] for at in range(0, len(batch), QUERIES_AT_ONCE)):
+                cells = []
+                for vec, excluded in zip(df["qvec"], df["excl"]):
+                    if len(vec) not in by_length:
+                        cells.append([-len(vec)])
+                        continue
+                    start, matrix, sizes = by_length[len(vec)]
+                    order = np.argsort(-(matrix @ np.asarray(vec, dtype=np.float64)), kind="stable")
+                    enough = np.searchsorted(np.cumsum(sizes[order]), k + len(excluded)) + 1
+                    cells.append((start + order[:max(enough, FEWEST, int(len(order) * VISITED))]).tolist())
+                yield df.assign(cell=cells).explode("cell").astype({"cell": "int32"})
     return run
 
 

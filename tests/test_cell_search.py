@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from kelime.operators.cell_search import approx_top_k
+from kelime.operators.cell_search import QUERIES_AT_ONCE, _visits, approx_top_k
 from kelime.plans import vectors
 
 from .rowsets import connect
@@ -44,3 +45,11 @@ def test_small_tables_are_searched_whole(spark):
         got.setdefault(r["qid"], []).append(r["cid"])
     assert got == {0: [int(i) for i in np.argsort(-(v @ v[0])) if i != 0], 1: [50]}
     assert approx_top_k(queries, cands.filter("false"), 3).count() == 0
+
+
+def test_few_queries_are_unfolded_into_their_cells_at_once():
+    units = np.eye(16)
+    batch = pd.DataFrame({"qid": range(1000), "qvec": [units[i % 16] for i in range(1000)], "excl": [[]] * 1000})
+    parts = list(_visits([units], dict.fromkeys(range(16), 5), 3)([batch]))
+    assert max(len(p) for p in parts) <= QUERIES_AT_ONCE * 8
+    assert sorted(pd.concat(parts)["qid"]) == sorted(list(range(1000)) * 8)
