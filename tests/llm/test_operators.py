@@ -375,3 +375,12 @@ def test_copies_of_a_text_take_one_place_in_a_dictionary(spark):
     first = known.orderBy(F.xxhash64("text")).first().text
     found = language_id.dictionaries(known.union(spark.createDataFrame([(first, "xx")] * 200, known.schema)))
     assert found == language_id.dictionaries(known) and found["xx"].count(b"sample") == 50
+
+
+def test_a_shard_is_indexed_without_an_array_for_every_term(monkeypatch):
+    # Made-up texts whose words mostly occur once: a million words would otherwise be a million small arrays.
+    monkeypatch.setattr(np, "split", None)
+    texts = [f"both{at // 2} " + " ".join(f"w{at}x{i}" for i in range(50)) for at in range(200)]
+    index, unused = packing.Index(texts), np.ones(200, bool)
+    assert [index.neighbours(at, unused) for at in (0, 7)] == [[0, 1], [6, 7]]
+    assert packing.Index(["alone"]).neighbours(0, unused[:1]) == []
