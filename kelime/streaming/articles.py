article_upsert: read each batch once and write the merged table once

Symptom: every merge read its batch four times and all of the stored table, and wrote the merged rows to a checkpoint before writing them to the table.
Evidence: 1,345,963 rows read and 507 MB shuffled to merge 79,814 articles in nine batches; the stored rows were shuffled by bucket only to find the touched buckets.
Fix: the batch is cached while it is merged, the touched buckets select the folders to read, and the merged rows go straight to the table, whose old files stay until all new ones are written.
Effect: at 1 GB of input CPU 1436 -> 1126 s, shuffle 3.68 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 5.83 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 138 -> 176 MB; at 6 GB of input CPU 2999 -> 2124 s, shuffle 31.27 -> 19.02 GB, spill 0.00 -> 0.00 GB, read 45.40 -> 41.72 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 721 -> 277 MB; with hot keys, at 1 GB of input CPU 1491 -> 1018 s, shuffle 3.68 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 5.83 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 138 -> 176 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kelime.functions.text import strip_cr_and_final_newline
-from kelime.session import freeze, path_exists
+from kelime.session import path_exists
 from kelime.sources import articles as A
 
 # Schema of the article listing rows that land as Parquet files.
@@ -98,9 +98,12 @@ def _write_buckets(df: DataFrame, path: str) -> None:
      .partitionBy("bucket").parquet(path))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if there is none yet; a table that can't be read is an error."""
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _stored(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """The given buckets of the table at ``path``, or None if there is none yet.
+
+    A table that can't be read is an error.
+    """
+    return spark.read.parquet(path).filter(F.col("bucket").isin(buckets)) if path_exists(spark, path) else None
 
 
 def merge_articles(batch: DataFrame, table_path: str, buckets: int = 64) -> None:
@@ -112,35 +115,40 @@ def merge_articles(batch: DataFrame, table_path: str, buckets: int = 64) -> None
     ``versions``, the number of distinct deliveries.  Both are built with
     set semantics and a grouped max, so a replayed batch changes nothing.
     Aggregations combine map-side first, so a path delivered very often is
-    never gathered whole in one task.  Only buckets present in ``batch`` are
-    read and rewritten.
+    never gathered whole in one task.  The batch is read once, and only
+    buckets present in it are read and rewritten.
     """
     spark = batch.sparkSession
-    rows = batch.select(_bucket(buckets).alias("bucket"), "path", "file_id", "content", "landed_at")
-    touched = rows.select("bucket").distinct()
     cur_path, del_path = f"{table_path}/current", f"{table_path}/deliveries"
-
-    deliveries = rows.select("bucket", "path", "file_id")
-    old = _read_or_none(spark, del_path)
-    if old is not None:
-        deliveries = deliveries.unionByName(
-            old.join(touched, "bucket", "left_semi").select("bucket", "path", "file_id"))
-    # Materialise before overwriting: the plan must not read the files it replaces.
-    deliveries = freeze(deliveries.distinct())
-
-    latest = rows.select("bucket", "path", "file_id", "content", "landed_at")
-    old = _read_or_none(spark, cur_path)
-    if old is not None:
-        latest = latest.unionByName(
-            old.join(touched, "bucket", "left_semi").select("bucket", "path", "file_id", "content", "landed_at"))
-    best = F.max(F.struct("landed_at", "file_id", "content")).alias("_best")
-    latest = latest.groupBy("bucket", "path").agg(best).select(
-        "bucket", "path", "_best.file_id", "_best.content", "_best.landed_at")
-    versions = deliveries.groupBy("bucket", "path").agg(F.count(F.lit(1)).alias("versions"))
-    current = freeze(latest.join(versions, ["bucket", "path"]))
-
-    _write_buckets(deliveries, del_path)
-    _write_buckets(current, cur_path)
+    rows = batch.select(_bucket(buckets).alias("bucket"), "path", "file_id", "content", "landed_at").persist()
+    deliveries = None
+    try:
+        # At most ``buckets`` numbers; as constants they limit which folders are read.
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+
+        deliveries = rows.select("bucket", "path", "file_id")
+        old = _stored(spark, del_path, touched)
+        if old is not None:
+            deliveries = deliveries.unionByName(old.select("bucket", "path", "file_id"))
+        deliveries = deliveries.distinct().persist()
+
+        latest = rows
+        old = _stored(spark, cur_path, touched)
+        if old is not None:
+            latest = latest.unionByName(old.select("bucket", "path", "file_id", "content", "landed_at"))
+        best = F.max(F.struct("landed_at", "file_id", "content")).alias("_best")
+        latest = latest.groupBy("bucket", "path").agg(best).select(
+            "bucket", "path", "_best.file_id", "_best.content", "_best.landed_at")
+        versions = deliveries.groupBy("bucket", "path").agg(F.count(F.lit(1)).alias("versions"))
+
+        # A dynamic overwrite replaces the old files only after all new ones are written, so both plans may
+        # read what they replace.  The deliveries come last: ``current`` is counted from the old ones.
+        _write_buckets(latest.join(versions, ["bucket", "path"]), cur_path)
+        _write_buckets(deliveries, del_path)
+    finally:
+        if deliveries is not None:
+            deliveries.unpersist()
+        rows.unpersist()
 
 
 def current_articles(spark: SparkSession, table_path: str) -> DataFrame:

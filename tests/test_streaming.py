@@ -53,6 +53,35 @@ def test_merge_is_order_free_and_idempotent(spark, tmp_path):
     assert len(cur) == 4
 
 
+def test_merge_reads_its_batch_once_and_keeps_nothing_cached(spark, tmp_path):
+    table, seen = str(tmp_path / "t"), spark.sparkContext.accumulator(0)
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    files = _files(spark, DELIVERIES)
+    for merges in (1, 2):
+        SA.merge_articles(files.mapInArrow(counted, files.schema), table, buckets=4)
+        assert seen.value == merges * len(DELIVERIES)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+    assert SA.current_articles(spark, table).count() == 4
+
+
+def test_merge_takes_nulls_repeated_rows_and_empty_batches(spark, tmp_path):
+    # Made-up deliveries: no path, no id, no time, no content, and one row twice.
+    path, t1 = "news/spor/spor001.txt", T0 + dt.timedelta(minutes=1)
+    odd = [(1, None, "yolsuz", 6, T0, T0), (None, path, "gol", 3, T0, T0), (2, path, None, 0, T0, t1),
+           (2, path, None, 0, T0, t1), (3, path, "zamansız", 8, T0, None), (4, "news/spor/a", "a", 1, T0, None)]
+    table = str(tmp_path / "t")
+    for chunk in (odd[:3], odd[3:], [], odd):
+        SA.merge_articles(_files(spark, chunk), table, buckets=4)
+    got = {r["path"]: tuple(r)[1:] for r in SA.current_articles(spark, table).collect()}
+    assert got == {path: (2, None, t1, 3), "news/spor/a": (4, "a", None, 1)}
+
+
 def test_hourly_windows_are_final_counts(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     rows = [(1, "distance", "a", T0), (2, "distance", "", T0 + dt.timedelta(minutes=59)),
