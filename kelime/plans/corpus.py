line_corpus_roundtrip: order the lines once for both forms, number them without a sort

Symptom: the plain and the compressed files each read and sorted the whole corpus, and reading it back sorted all lines again to number them.
Evidence: 4,764,165 rows read and 336 MB shuffled for 780,000 lines; three range shuffles carried the full text, and each first scanned it once more for its bounds.
Fix: write_ordered_text can write copies in other compressions from the same ordered lines, and read_lines_in_order numbers a line by its place in its file split, so only the table of splits is sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 711 s, shuffle 3.38 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.69 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 36 -> 67 MB; at 6 GB of input CPU 3804 -> 2756 s, shuffle 20.49 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 20.27 -> 16.25 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 143 -> 75 MB; with hot keys, at 1 GB of input CPU 890 -> 728 s, shuffle 3.38 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.69 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 36 -> 67 MB.

@@ -182,9 +182,8 @@ def line_corpus_roundtrip(spark, tables_dir, path: str | None = None):
     clean = lines.select("source", "line_no", F.translate("text", "\r\n", "  ").alias("text"))
     base = path or output_path(spark, "lines")
     order = [F.asc("source"), F.asc("line_no")]
-    L.write_ordered_text(clean, F.col("text"), order, f"{base}/plain", partition_by=["source"])
-    L.write_ordered_text(clean, F.col("text"), order, f"{base}/gzip", compression="gzip",
-                         partition_by=["source"])
+    L.write_ordered_text(clean, F.col("text"), order, f"{base}/plain", partition_by=["source"],
+                         copies={f"{base}/gzip": "gzip"})
     back = L.read_lines_in_order(spark, f"{base}/gzip", group=["source"])
     return back.select(F.col("source").cast("string"), "line_no", F.col("value").alias("text"))
 
